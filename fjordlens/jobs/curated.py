@@ -93,3 +93,53 @@ def approx_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference_data.annual(Curated.open(spark, data_dir).fundamentals)
+
+
+def fundamentals_asof_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-in-time fundamentals of each instrument-month."""
+    c = Curated.open(spark, data_dir)
+    cols = ["instrument_id", "year", "month", "report_year"] + list(dict.fromkeys(
+        c.store.feature_kpis + ["num_shares"]))
+    return c.fundamentals_asof.select(*cols)
+
+
+def dividend_yield_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Curated.open(spark, data_dir).yield_history
+
+
+def long_term_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Curated.open(spark, data_dir).long_term
+
+
+def size_and_holdings_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Curated.open(spark, data_dir).size_holdings
+
+
+def asset_quality_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Curated.open(spark, data_dir).asset_quality
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly point-in-time matrix of 73 features with labels."""
+    return Curated.open(spark, data_dir).matrix
+
+
+def live_universe(spark: SparkSession, data_dir: str, days: int = 10) -> DataFrame:
+    """Stocks eligible for the live prediction."""
+    return Curated.open(spark, data_dir).live(days).select(
+        "instrument_id", "year", "month", "month_end_date", "company_name")
+
+
+def trend_features(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ("roe", "eps", "dividend_per_share")) -> DataFrame:
+    from fjordlens.plans import features
+    return features.trend_features(Curated.open(spark, data_dir).fundamentals, list(cols))
+
+
+def peer_average(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ("roe", "pe_ratio")) -> DataFrame:
+    from fjordlens.plans import features
+    return features.peer_average(Curated.open(spark, data_dir).fundamentals, list(cols))
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fjordlens.plans import features
+    return features.technical_indicators(Curated.open(spark, data_dir).prices)

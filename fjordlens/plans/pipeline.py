@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjordlens.plans import events, holdings, prices, reference_data, targets
+from fjordlens.plans import events, features, holdings, prices, reference_data, targets
 from fjordlens.sources.tables import Store
 
 
@@ -114,6 +114,42 @@ class Curated:
     def monthly_price(self) -> DataFrame:
         return events.monthly_price_features(self.monthly_targets, self.prices)
 
+    @cached_property
+    def yield_history(self) -> DataFrame:
+        return features.dividend_yield_history(self.fundamentals)
+
+    @cached_property
+    def asset_quality(self) -> DataFrame:
+        return features.asset_quality_features(self.fundamentals)
+
+    @cached_property
+    def fundamentals_asof(self) -> DataFrame:
+        carry = list(dict.fromkeys(self.store.feature_kpis + features.SIZE_INPUTS))
+        per_report = self.yield_history.join(self.asset_quality, ["instrument_id", "year"], "full")
+        return features.fundamentals_asof_monthly(self.monthly_targets, self.fundamentals,
+                                                  self.publication_dates, carry, per_report)
+
+    @cached_property
+    def long_term(self) -> DataFrame:
+        return features.long_term_price_features(self.monthly_targets)
+
+    @cached_property
+    def size_holdings(self) -> DataFrame:
+        return features.size_and_holdings_features(self.monthly_targets, self.fundamentals_asof, self.holdings)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return features.feature_matrix(self.monthly_targets, self.fundamentals_asof, self.monthly_price,
+                                       self.size_holdings, self.long_term, self.dimension,
+                                       self.store.feature_kpis)
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        return features.labelled_rows(self.matrix)
+
+    def live(self, days: int = 10) -> DataFrame:
+        return features.live_universe(self.matrix, days)
+
     def tables(self) -> dict[str, DataFrame]:
         """The seven curated tables, restricted to the chosen instruments if any."""
         return {
