@@ -143,3 +143,37 @@ def peer_average(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ("r
 def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     from fjordlens.plans import features
     return features.technical_indicators(Curated.open(spark, data_dir).prices)
+
+
+def write_curated(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write each curated table to its own folder; prices are partitioned by year."""
+    from pyspark.sql import functions as F
+    paths = {}
+    for name, df in tables.items():
+        path = f"{out_dir}/{name}"
+        if name == "prices":
+            df.withColumn("year", F.year("date")).write.mode("errorifexists").partitionBy("year").parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        paths[name] = path
+    return paths
+
+
+def curated_refresh(spark: SparkSession, data_dir: str, instruments: list[int] | None = None,
+                    output_dir: str | None = None) -> DataFrame:
+    """Rebuild all seven curated tables from the stored responses into a new folder.
+
+    With ``instruments`` only their rows are written; market medians are
+    still taken over every instrument.  Returns one row per written table.
+    """
+    from pyspark.sql import functions as F
+
+    from fjordlens.session import new_run_dir
+    out = output_dir or new_run_dir(spark, "curated")
+    paths = write_curated(Curated.open(spark, data_dir, instruments).tables(), out)
+    parts = [spark.read.parquet(p).agg(F.lit(n).alias("table_name"), F.lit(p).alias("path"),
+                                       F.count("*").alias("rows")) for n, p in paths.items()]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result

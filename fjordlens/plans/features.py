@@ -231,3 +231,14 @@ def live_universe(matrix: DataFrame, days: int = 10) -> DataFrame:
     fresh = cand.agg(F.max("month_end_date").alias("_d"))
     out = cand.join(F.broadcast(fresh), F.datediff(F.col("_d"), F.col("month_end_date")) <= days).drop("_d")
     return out
+
+
+def annual_training_view(fund: DataFrame, annual_targets: DataFrame, pre_report: DataFrame,
+                         holdings: DataFrame) -> DataFrame:
+    """Annual rows with their labels, pre-report behaviour and same-year holdings (left joins)."""
+    a = annual(fund).drop("period")
+    pr = (pre_report.filter(F.col("report_period") == 5)
+          .withColumnRenamed("report_year", "year").drop("report_period"))
+    return (a.join(annual_targets, ["instrument_id", "year"], "left")
+            .join(pr, ["instrument_id", "year"], "left")
+            .join(holdings, ["instrument_id", "year"], "left"))

@@ -58,3 +58,57 @@ def holdings_yearly(trades: DataFrame, buybacks: DataFrame) -> DataFrame:
     return out.select("instrument_id", "year", "insider_net_shares", "insider_net_amount", "insider_buy_count",
                       "insider_sell_count", "insider_transaction_count", "insider_buy_ratio",
                       "buyback_total_shares", "buyback_total_amount", "buyback_count", "buyback_shares_pct")
+
+
+# Reference SQL (DuckDB): yearly insider and buyback totals from the newest snapshot listing each instrument.
+HOLDINGS_YEARLY_SQL = """
+WITH ins_rows AS (
+    SELECT id, fetch_timestamp,
+           json_transform(raw_data, '{"list":[{"insId":"INTEGER","values":[{"transactionDate":"VARCHAR","shares":"DECIMAL(38,8)","amount":"DECIMAL(38,8)"}]}]}') AS p
+    FROM api_responses
+    WHERE success AND endpoint_name = 'holdings_insider' AND raw_data IS NOT NULL AND json_valid(raw_data)
+), ins_entries AS (
+    SELECT id, fetch_timestamp, e.insId AS instrument_id, e."values" AS vals
+    FROM (SELECT id, fetch_timestamp, unnest(p.list) AS e FROM ins_rows) WHERE e.insId IS NOT NULL
+), ins_newest AS (
+    SELECT * FROM ins_entries
+    QUALIFY rank() OVER (PARTITION BY instrument_id ORDER BY fetch_timestamp DESC, id DESC) = 1
+), trades AS (
+    SELECT instrument_id, CAST(try_strptime(substr(v.transactionDate, 1, 10), '%Y-%m-%d') AS DATE) AS trade_date,
+           CAST(trunc(v.shares) AS BIGINT) AS shares, CAST(v.amount AS DECIMAL(20,2)) AS amount
+    FROM (SELECT instrument_id, unnest(vals) AS v FROM ins_newest)
+), ins AS (
+    SELECT instrument_id, CAST(year(trade_date) AS INTEGER) AS year, sum(shares) AS insider_net_shares,
+           CAST(sum(amount) AS DECIMAL(20,2)) AS insider_net_amount,
+           CAST(count(*) FILTER (WHERE shares > 0) AS INTEGER) AS insider_buy_count,
+           CAST(count(*) FILTER (WHERE shares < 0) AS INTEGER) AS insider_sell_count,
+           CAST(count(*) AS INTEGER) AS insider_transaction_count,
+           CAST(count(*) FILTER (WHERE shares > 0) / count(*) AS DECIMAL(5,4)) AS insider_buy_ratio
+    FROM trades WHERE trade_date IS NOT NULL GROUP BY ALL
+), bb_rows AS (
+    SELECT id, fetch_timestamp,
+           json_transform(raw_data, '{"list":[{"insId":"INTEGER","values":[{"date":"VARCHAR","change":"DECIMAL(38,8)","price":"DECIMAL(38,8)","sharesProc":"DECIMAL(38,8)"}]}]}') AS p
+    FROM api_responses
+    WHERE success AND endpoint_name = 'holdings_buyback' AND raw_data IS NOT NULL AND json_valid(raw_data)
+), bb_entries AS (
+    SELECT id, fetch_timestamp, e.insId AS instrument_id, e."values" AS vals
+    FROM (SELECT id, fetch_timestamp, unnest(p.list) AS e FROM bb_rows) WHERE e.insId IS NOT NULL
+), bb_newest AS (
+    SELECT * FROM bb_entries
+    QUALIFY rank() OVER (PARTITION BY instrument_id ORDER BY fetch_timestamp DESC, id DESC) = 1
+), events AS (
+    SELECT instrument_id, CAST(try_strptime(substr(v.date, 1, 10), '%Y-%m-%d') AS DATE) AS event_date,
+           CAST(trunc(v.change) AS BIGINT) AS change, CAST(v.price AS DECIMAL(15,4)) AS price,
+           CAST(v.sharesProc AS DECIMAL(10,6)) AS shares_pct
+    FROM (SELECT instrument_id, unnest(vals) AS v FROM bb_newest)
+), bb AS (
+    SELECT instrument_id, CAST(year(event_date) AS INTEGER) AS year, sum(change) AS buyback_total_shares,
+           CAST(sum(change * price) AS DECIMAL(20,2)) AS buyback_total_amount,
+           CAST(count(*) AS INTEGER) AS buyback_count, max(shares_pct) AS buyback_shares_pct
+    FROM events WHERE event_date IS NOT NULL AND change > 0 GROUP BY ALL
+)
+SELECT coalesce(ins.instrument_id, bb.instrument_id) AS instrument_id, coalesce(ins.year, bb.year) AS year,
+       insider_net_shares, insider_net_amount, insider_buy_count, insider_sell_count, insider_transaction_count,
+       insider_buy_ratio, buyback_total_shares, buyback_total_amount, buyback_count, buyback_shares_pct
+FROM ins FULL OUTER JOIN bb ON ins.instrument_id = bb.instrument_id AND ins.year = bb.year
+"""

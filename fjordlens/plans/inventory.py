@@ -273,3 +273,26 @@ def table_stats(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of the store inventory queries.
+ENDPOINT_STATS_SQL = """
+SELECT regexp_replace(endpoint_name, '_[0-9]+$', '') AS endpoint,
+       count(*) AS total, count(*) FILTER (WHERE success) AS successful,
+       count(*) FILTER (WHERE NOT success) AS failed,
+       min(fetch_timestamp) AS first_fetch, max(fetch_timestamp) AS last_fetch
+FROM api_responses GROUP BY 1
+"""
+
+INSTRUMENT_COUNTS_SQL = """
+WITH direct AS (SELECT DISTINCT instrument_id AS i FROM api_responses WHERE instrument_id IS NOT NULL),
+batches AS (
+    SELECT json_transform(raw_data, '{"kpisList":[{"instrument":"INTEGER"}]}') AS p
+    FROM api_responses
+    WHERE success AND raw_data IS NOT NULL AND json_valid(raw_data)
+      AND starts_with(endpoint_name, 'kpi_') AND ends_with(endpoint_name, '_batch')
+),
+inside AS (SELECT DISTINCT e.instrument AS i FROM (SELECT unnest(p.kpisList) AS e FROM batches) WHERE e.instrument IS NOT NULL)
+SELECT (SELECT count(*) FROM direct) AS per_instrument, (SELECT count(*) FROM inside) AS in_batches,
+       (SELECT count(*) FROM direct JOIN inside USING (i)) AS both
+"""

@@ -14,21 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordlens.plans import events, features, holdings, prices, reference_data, targets
+from fjordlens.operators.materialize import materialize
 from fjordlens.sources.tables import Store
 
 
 class Curated:
     """The seven curated tables (and their building blocks) of one store."""
 
-    def __init__(self, store: Store, instruments: list[int] | None = None):
+    def __init__(self, store: Store, instruments: list[int] | None = None, reuse: bool = True):
         self.store = store
+        # Stages read by several later stages are materialised once (see
+        # ``operators.materialize``); this keeps every later plan small.
+        self.reuse = reuse
         # Optional restriction to chosen instruments.  It is applied to the
         # outputs, after market medians are taken over all instruments.
         self.instruments = instruments
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, instruments: list[int] | None = None) -> "Curated":
-        return cls(Store(spark, data_dir), instruments)
+    def open(cls, spark: SparkSession, data_dir: str, instruments: list[int] | None = None,
+             reuse: bool = True) -> "Curated":
+        return cls(Store(spark, data_dir), instruments, reuse)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.reuse else df
 
     @property
     def raw(self) -> DataFrame:
@@ -41,7 +49,7 @@ class Curated:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return reference_data.instrument_dimension(self.raw)
+        return self._keep(reference_data.instrument_dimension(self.raw))
 
     @cached_property
     def kpi_long(self) -> DataFrame:
@@ -49,7 +57,7 @@ class Curated:
 
     @cached_property
     def fundamentals(self) -> DataFrame:
-        return reference_data.fundamentals(self.kpi_long, self.store.kpi_catalog, self.dimension)
+        return self._keep(reference_data.fundamentals(self.kpi_long, self.store.kpi_catalog, self.dimension))
 
     def fundamentals_latest(self) -> DataFrame:
         return reference_data.fundamentals(self.kpi_long, self.store.kpi_catalog, self.dimension, mode="latest")
@@ -60,7 +68,7 @@ class Curated:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return prices.curated_prices(self.raw)
+        return self._keep(prices.curated_prices(self.raw))
 
     @cached_property
     def dividend_targets(self) -> DataFrame:
@@ -80,7 +88,7 @@ class Curated:
 
     @cached_property
     def pre_report(self) -> DataFrame:
-        return events.pre_report_features(self.report_dates, self.prices)
+        return self._keep(events.pre_report_features(self.report_dates, self.prices))
 
     @cached_property
     def insider_trades(self) -> DataFrame:
@@ -92,7 +100,7 @@ class Curated:
 
     @cached_property
     def holdings(self) -> DataFrame:
-        return holdings.holdings_yearly(self.insider_trades, self.buyback_events)
+        return self._keep(holdings.holdings_yearly(self.insider_trades, self.buyback_events))
 
     @cached_property
     def month_ends(self) -> DataFrame:
@@ -108,11 +116,11 @@ class Curated:
 
     @cached_property
     def monthly_targets(self) -> DataFrame:
-        return targets.monthly_targets(self.month_ends, self.dividend_asof)
+        return self._keep(targets.monthly_targets(self.month_ends, self.dividend_asof))
 
     @cached_property
     def monthly_price(self) -> DataFrame:
-        return events.monthly_price_features(self.monthly_targets, self.prices)
+        return self._keep(events.monthly_price_features(self.monthly_targets, self.prices))
 
     @cached_property
     def yield_history(self) -> DataFrame:
@@ -126,8 +134,8 @@ class Curated:
     def fundamentals_asof(self) -> DataFrame:
         carry = list(dict.fromkeys(self.store.feature_kpis + features.SIZE_INPUTS))
         per_report = self.yield_history.join(self.asset_quality, ["instrument_id", "year"], "full")
-        return features.fundamentals_asof_monthly(self.monthly_targets, self.fundamentals,
-                                                  self.publication_dates, carry, per_report)
+        return self._keep(features.fundamentals_asof_monthly(self.monthly_targets, self.fundamentals,
+                                                             self.publication_dates, carry, per_report))
 
     @cached_property
     def long_term(self) -> DataFrame:
@@ -139,9 +147,9 @@ class Curated:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return features.feature_matrix(self.monthly_targets, self.fundamentals_asof, self.monthly_price,
-                                       self.size_holdings, self.long_term, self.dimension,
-                                       self.store.feature_kpis)
+        return self._keep(features.feature_matrix(self.monthly_targets, self.fundamentals_asof, self.monthly_price,
+                                                  self.size_holdings, self.long_term, self.dimension,
+                                                  self.store.feature_kpis))
 
     @cached_property
     def labelled(self) -> DataFrame:

@@ -48,3 +48,44 @@ def month_end_prices(prices: DataFrame) -> DataFrame:
     return (valid_closes(prices)
             .groupBy("instrument_id", F.year("date").alias("year"), F.month("date").alias("month"))
             .agg(F.max("date").alias("month_end_date"), F.max_by("close", "date").alias("month_end_price")))
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the price queries return.
+_PRICE_BARS_SQL = """
+WITH rows AS (
+    SELECT id, instrument_id, fetch_timestamp,
+           json_transform(raw_data, '{"stockPricesList":[{"d":"VARCHAR","o":"DECIMAL(38,8)","h":"DECIMAL(38,8)","l":"DECIMAL(38,8)","c":"DECIMAL(38,8)","v":"DECIMAL(38,8)"}]}') AS p
+    FROM api_responses
+    WHERE success AND raw_data IS NOT NULL AND instrument_id IS NOT NULL
+      AND regexp_full_match(endpoint_name, 'stockprices_[0-9]+') AND json_valid(raw_data)
+), bars AS (
+    SELECT id, instrument_id, fetch_timestamp, unnest(p.stockPricesList) AS b FROM rows
+), dated AS (
+    SELECT id, instrument_id, fetch_timestamp,
+           CAST(try_strptime(substr(b.d, 1, 10), '%Y-%m-%d') AS DATE) AS date,
+           CAST(b.o AS DECIMAL(15,4)) AS open, CAST(b.h AS DECIMAL(15,4)) AS high,
+           CAST(b.l AS DECIMAL(15,4)) AS low, CAST(b.c AS DECIMAL(15,4)) AS close,
+           CAST(b.v AS BIGINT) AS volume
+    FROM bars
+), newest AS (
+    SELECT * FROM dated WHERE date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY instrument_id, date ORDER BY fetch_timestamp DESC, id DESC) = 1
+), prices AS (
+    SELECT instrument_id, date, open, high, low, close, volume,
+           CASE WHEN lag(close) OVER w > 0 AND close IS NOT NULL
+                THEN CAST((CAST(close AS DOUBLE) - lag(close) OVER w) / lag(close) OVER w AS DECIMAL(10,6)) END
+               AS daily_return,
+           fetch_timestamp AS fetch_date
+    FROM newest
+    WINDOW w AS (PARTITION BY instrument_id ORDER BY date)
+)
+"""
+
+CURATED_PRICES_SQL = _PRICE_BARS_SQL + "SELECT * FROM prices"
+
+MONTH_END_PRICES_SQL = _PRICE_BARS_SQL + """
+SELECT instrument_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       max(date) AS month_end_date, arg_max(close, date) AS month_end_price
+FROM prices WHERE close > 0
+GROUP BY ALL
+"""

@@ -18,7 +18,8 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "fjordlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     On a cluster, pass the master from spark-submit instead and size
@@ -27,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "fjordlens",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -32,9 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 class Store:
     """The stored inputs of one data folder: raw responses, runs, catalogue."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, raw: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        if raw is not None:
+            # Responses supplied directly (for example, accumulated by a stream).
+            self.__dict__["raw"] = raw.select(*RAW_COLUMNS)
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, columns)
