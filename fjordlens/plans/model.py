@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fjordlens.operators.materialize import materialize
+from fjordlens.operators.quantiles import exact_percentile
 
 # Forest settings of the ranking model.
 FOREST = dict(numTrees=200, maxDepth=8, minInstancesPerNode=10, featureSubsetStrategy="sqrt", seed=42)
@@ -68,12 +69,15 @@ def fill_and_scale(long: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: median fill value (0 if all NULL), then mean and population deviation after filling.
 
     The statistics after filling follow from the non-null count, mean and
-    deviation and the number of filled cells, so one aggregate suffices.
+    deviation and the number of filled cells, so one aggregate suffices; the
+    exact median comes from ``exact_percentile``, which never holds a whole
+    group in one task.
     """
-    agg = long.groupBy(*keys, "feature").agg(
+    moments = long.groupBy(*keys, "feature").agg(
         F.count("*").alias("n"), F.count("value").alias("k_nn"),
-        F.percentile("value", F.lit(0.5)).alias("_med"),
         F.avg("value").alias("_mean_nn"), F.stddev_pop("value").alias("_sd_nn"))
+    med = exact_percentile(long, [*keys, "feature"], "value", 0.5, "_med")
+    agg = moments.join(med, [*keys, "feature"], "left")
     fill = F.coalesce(F.col("_med"), F.lit(0.0))
     n, k = F.col("n"), F.col("k_nn")
     nulls = n - k
@@ -86,17 +90,110 @@ def fill_and_scale(long: DataFrame, keys: list[str]) -> DataFrame:
                       F.when(sd > 0, sd).otherwise(F.lit(1.0)).alias("scale"))
 
 
-def fold_fill_values(labelled: DataFrame, folds: DataFrame, features: list[str]) -> DataFrame:
+# Buckets of the per-feature value grid used to locate each fold's median.
+FOLD_BUCKETS = 1024
+
+
+def bucket_index(df: DataFrame, value: str, cuts: str, out: str, size: int) -> DataFrame:
+    """Add ``out``: the number of entries of the sorted array ``cuts`` (at most ``size``) below ``value``.
+
+    A binary search: one comparison per halving step, folded by ``aggregate``
+    into a single expression, so the cost per row is logarithmic in the grid
+    size.
+    """
+    top = max(size, 1).bit_length()
+    steps = F.array(*[F.lit(1 << k) for k in range(top, -1, -1)])
+
+    def bisect(pos, step):
+        nxt = pos + step
+        return F.when((nxt <= F.size(cuts)) & (F.element_at(cuts, nxt) < F.col(value)), nxt).otherwise(pos)
+
+    return df.withColumn(out, F.aggregate(steps, F.lit(0), bisect))
+
+
+def fold_fill_values(labelled: DataFrame, folds: DataFrame, features: list[str],
+                     buckets: int = FOLD_BUCKETS) -> DataFrame:
     """Fill, mean and scale of every feature for every fold, from that fold's training rows only.
 
-    Training rows are matched to folds by a theta join against the small
-    fold table (broadcast), then unpivoted and aggregated once.
+    A fold trains on all months before its test month, so copying each
+    training row into every later fold would multiply the matrix by half the
+    number of folds.  Instead:
+
+    * moments: count, mean and sum of squared deviations per (feature,
+      month) are merged over each fold's earlier months (a table bounded by
+      the calendar and the feature list);
+    * medians: a per-feature grid of ``buckets`` approximate quantiles puts
+      every value in a bucket; per fold, running bucket counts over the
+      earlier months locate the bucket(s) holding the median's ranks, and
+      only the values of those buckets are ranked exactly.
+
+    Filling and scaling follow ``fill_and_scale``: fill = exact median of
+    non-null values (0 if none), then mean and population deviation of the
+    filled column, scale 1 for a constant column.
     """
-    rows = with_seq(labelled)
-    f = F.broadcast(folds.select("test_year", "test_month", F.col("seq").alias("_fold_seq")))
-    train = rows.join(f, rows["seq"] < f["_fold_seq"])
-    long = unpivot(train, ["test_year", "test_month"], features)
-    return fill_and_scale(long, ["test_year", "test_month"])
+    keys = ["test_year", "test_month"]
+    f = folds.select(*keys, F.col("seq").alias("_fold_seq"), "train_rows")
+    cells = unpivot(with_seq(labelled), ["seq"], features).filter(
+        F.col("value").isNotNull() & ~F.isnan("value"))
+
+    # Moments over each fold's training months.
+    per_month = cells.groupBy("feature", "seq").agg(
+        F.count("*").alias("_k"), F.avg("value").alias("_m"),
+        (F.var_pop("value") * F.count("*")).alias("_m2"))
+    fm = per_month.join(F.broadcast(f), F.col("seq") < F.col("_fold_seq"))
+    tot = fm.groupBy(*keys, "feature").agg(
+        F.sum("_k").alias("k_nn"), (F.sum(F.col("_k") * F.col("_m")) / F.sum("_k")).alias("mean_nn"))
+    m2 = (fm.join(tot, [*keys, "feature"])
+          .groupBy(*keys, "feature")
+          .agg(F.sum(F.col("_m2") + F.col("_k") * (F.col("_m") - F.col("mean_nn")) ** 2).alias("m2_nn")))
+
+    # Medians: bucket every value on a per-feature grid of approximate quantiles.
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = cells.groupBy("feature").agg(F.percentile_approx("value", probs, 10 * buckets).alias("_cuts"))
+    bucketed = bucket_index(cells.join(F.broadcast(cuts), "feature"), "value", "_cuts", "_b", buckets - 1)
+    bucketed = bucketed.drop("_cuts")
+    counts = bucketed.groupBy("feature", "seq", "_b").agg(F.count("*").alias("_c"))
+    fc = (counts.join(F.broadcast(f.select(*keys, "_fold_seq")), F.col("seq") < F.col("_fold_seq"))
+          .groupBy(*keys, "_fold_seq", "feature", "_b").agg(F.sum("_c").alias("_c")))
+    group = [*keys, "feature"]
+    running = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fc = (fc.withColumn("_cum", F.sum("_c").over(running))
+          .withColumn("_n", F.sum("_c").over(Window.partitionBy(*group))))
+    pos = (F.col("_n") - 1).cast("double") * 0.5
+    targets = fc.filter((F.col("_cum") - F.col("_c") <= F.ceil(pos)) & (F.floor(pos) <= F.col("_cum") - 1))
+    targets = targets.select(*keys, "_fold_seq", "feature", "_b", (F.col("_cum") - F.col("_c")).alias("_below"),
+                             "_n")
+    # One or two buckets per fold and feature: bounded by the calendar and the feature list.
+    exact = bucketed.join(F.broadcast(targets), ["feature", "_b"]).filter(F.col("seq") < F.col("_fold_seq"))
+    vals = exact.groupBy(*group, "_b", "value").agg(
+        F.count("*").alias("_c"), F.first("_below").alias("_below"), F.first("_n").alias("_n"))
+    by_value = Window.partitionBy(*group, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)
+    vals = vals.withColumn("_last", F.col("_below") + F.sum("_c").over(by_value) - 1)
+    vals = vals.withColumn("_first", F.col("_last") - F.col("_c") + 1)
+
+    def at(position):
+        return F.max(F.when((F.col("_first") <= position) & (position <= F.col("_last")), F.col("value")))
+
+    picked = vals.groupBy(*group).agg(at(F.floor(pos)).alias("_x_lo"), at(F.ceil(pos)).alias("_x_hi"),
+                                      F.first(pos).alias("_pos"))
+    lo_c, hi_c = F.floor("_pos"), F.ceil("_pos")
+    med = picked.select(*group, F.when(lo_c == hi_c, F.col("_x_lo")).otherwise(
+        (hi_c - F.col("_pos")) * F.col("_x_lo") + (F.col("_pos") - lo_c) * F.col("_x_hi")).alias("_med"))
+
+    # Every fold and feature, including features with no value in a fold's training rows.
+    pairs = f.select(*keys, "train_rows", F.explode(F.array(*[F.lit(x) for x in features])).alias("feature"))
+    out = pairs.join(tot, group, "left").join(m2, group, "left").join(med, group, "left")
+    n = F.col("train_rows").cast("double")
+    k = F.coalesce(F.col("k_nn"), F.lit(0)).cast("double")
+    fill = F.coalesce(F.col("_med"), F.lit(0.0))
+    mean_nn = F.coalesce(F.col("mean_nn"), F.lit(0.0))
+    mean = F.when(n > 0, (k * mean_nn + (n - k) * fill) / n)
+    m2_all = F.coalesce(F.col("m2_nn"), F.lit(0.0)) + F.when(n > 0, k * (n - k) / n * (mean_nn - fill) ** 2) \
+        .otherwise(0.0)
+    sd = F.sqrt(F.greatest(m2_all / n, F.lit(0.0)))
+    return out.select(*keys, "feature", fill.alias("fill_value"), mean.alias("mean"),
+                      F.when(sd > 0, sd).otherwise(F.lit(1.0)).alias("scale"))
 
 
 def classification_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
@@ -242,13 +339,14 @@ def predict_live(labelled: DataFrame, live: DataFrame, features: list[str], top_
 def feature_profile(labelled: DataFrame, features: list[str]) -> DataFrame:
     """Per feature of the training set: count, mean, deviation, quartiles, extremes, missing share, fill value."""
     long = unpivot(labelled, [], features)
-    return long.groupBy("feature").agg(
+    stats = long.groupBy("feature").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.percentile("value", F.lit(0.25)).alias("q25"),
-        F.percentile("value", F.lit(0.5)).alias("median"), F.percentile("value", F.lit(0.75)).alias("q75"),
-        F.max("value").alias("max"),
-        (F.count_if(F.col("value").isNull()) / F.count("*") * 100).alias("pct_missing"),
-        F.coalesce(F.percentile("value", F.lit(0.5)), F.lit(0.0)).alias("fill_value"))
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        (F.count_if(F.col("value").isNull()) / F.count("*") * 100).alias("pct_missing"))
+    for p, name in ((0.25, "q25"), (0.5, "median"), (0.75, "q75")):
+        stats = stats.join(exact_percentile(long, ["feature"], "value", p, name), "feature", "left")
+    return stats.select("feature", "count", "mean", "std", "min", "q25", "median", "q75", "max", "pct_missing",
+                        F.coalesce(F.col("median"), F.lit(0.0)).alias("fill_value"))
 
 
 def importance_stability(importances: DataFrame) -> DataFrame:

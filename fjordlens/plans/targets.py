@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjordlens.functions.columns import dec
+from fjordlens.operators.quantiles import exact_percentile
 from fjordlens.operators.temporal import asof_latest, value_years_ahead
 from fjordlens.plans.prices import year_end_prices
 from fjordlens.plans.reference_data import annual
@@ -14,11 +15,11 @@ from fjordlens.plans.reference_data import annual
 def market_median(df: DataFrame, value: str, keys: list[str], name: str) -> DataFrame:
     """Exact interpolated median of non-null ``value`` per period.
 
-    One small row per period (bounded by the calendar), joined back with a
-    broadcast hint.
+    A period holds every instrument of the universe, so the median is taken
+    with bounded memory (``exact_percentile``).  The result is one small row
+    per period (bounded by the calendar), joined back with a broadcast hint.
     """
-    return (df.filter(F.col(value).isNotNull()).groupBy(*keys)
-            .agg(F.percentile(F.col(value), F.lit(0.5)).alias(name)))
+    return exact_percentile(df, keys, value, 0.5, name)
 
 
 def dividend_targets(fund: DataFrame) -> DataFrame:
