@@ -82,7 +82,16 @@ def fold_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classification metrics per fold for the deterministic stand-in score."""
+    return _standin_fold_metrics(Backtest(spark, data_dir))
+
+
+def yearly_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test year of the stand-in ranking: months tested, mean fold metrics and typical fold sizes."""
     b = Backtest(spark, data_dir)
+    return PF.yearly_fold_metrics(_standin_fold_metrics(b), b.folds)
+
+
+def _standin_fold_metrics(b: Backtest) -> DataFrame:
     scored = b.test_rows().select(
         F.col("year").alias("test_year"), F.col("month").alias("test_month"),
         PF.standin_score().alias("score"),
@@ -91,20 +100,46 @@ def fold_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.classification_metrics(scored, ["test_year", "test_month"])
 
 
+# Output folders of the walk-forward runs of this application, by input snapshot and settings.
+_BACKTEST_RUNS: dict[tuple, dict[str, str]] = {}
+
+
+def backtest_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None, parallel: int = 4,
+                     min_train: int = 36, min_test: int = 5) -> dict[str, str]:
+    """Run the walk-forward forests once per input snapshot; return the scores, metrics and importances folders.
+
+    The forests are the expensive part of every backtest report.  Reports
+    that read the same input files with the same settings in one application
+    share one run's written outputs; new or changed input files (Parquet
+    files are replaced, never edited) start a new run.
+    """
+    b = Backtest(spark, data_dir, min_train, min_test)
+    inputs = tuple(sorted(b.c.store.raw.inputFiles()) + sorted(b.c.store.kpi_catalog_df.inputFiles()))
+    key = (inputs, min_train, min_test, tuple(sorted(M.FOREST.items())))
+    if output_dir is None and key in _BACKTEST_RUNS:
+        return _BACKTEST_RUNS[key]
+    out = output_dir or new_run_dir(spark, "backtest")
+    paths = M.walk_forward(b.labelled, b.features, out, min_train, min_test, parallel=parallel)
+    _BACKTEST_RUNS[key] = paths
+    return paths
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                           parallel: int = 4) -> DataFrame:
-    """Forest per fold on the 73-feature matrix; per-fold outputs go to ``output_dir``."""
-    b = Backtest(spark, data_dir)
-    out = output_dir or new_run_dir(spark, "backtest")
-    paths = M.walk_forward(b.labelled, b.features, out, parallel=parallel)
+    """Forest per fold on the 73-feature matrix; scores, fold metrics and importances go to ``output_dir``."""
+    paths = backtest_outputs(spark, data_dir, output_dir, parallel)
     return M.backtest_scores(spark, paths["scores"])
 
 
+def top_features_by_year(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The walk-forward forests' most important features in each test year."""
+    paths = backtest_outputs(spark, data_dir)
+    return M.top_features_by_year(spark.read.parquet(paths["importances"]), k)
+
+
 def importance_stability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Feature importance of the walk-forward forests, averaged per year and across years."""
-    b = Backtest(spark, data_dir)
-    out = output_dir or new_run_dir(spark, "backtest")
-    paths = M.walk_forward(b.labelled, b.features, out)
+    paths = backtest_outputs(spark, data_dir, output_dir)
     return M.importance_stability(spark.read.parquet(paths["importances"]))
 
 
@@ -209,6 +244,19 @@ def net_of_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return Backtest(spark, data_dir).curve()
 
 
+def curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final value, total return, commission and years ahead of the net-of-cost curve against each index."""
+    b = Backtest(spark, data_dir)
+    return PF.curve_summary(PF.curve_by_year(b.curve(), b.bench(), CAPITAL), CAPITAL)
+
+
+def compare_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-N and top-30 net-of-cost curves side by side, monthly and yearly."""
+    b = Backtest(spark, data_dir)
+    top_30 = PF.net_of_cost_curve(b.picks(), b.months(), RATE, CAPITAL, flag="top_30")
+    return PF.compare_curves(b.curve(), top_30, "top_n", "top_30", CAPITAL)
+
+
 def benchmark_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return Backtest(spark, data_dir).bench()
 

@@ -358,6 +358,15 @@ def importance_stability(importances: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("test_year", "year_mean")))).alias("by_year"))
 
 
+def top_features_by_year(importances: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` features with the highest mean importance in each test year (ties: feature name)."""
+    per_year = importances.groupBy("test_year", "feature").agg(F.avg("importance").alias("mean_importance"))
+    w = Window.partitionBy("test_year").orderBy(F.col("mean_importance").desc(), "feature")
+    return (per_year.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select(F.col("test_year").alias("year"), F.col("rank").cast("int").alias("rank"), "feature",
+                    "mean_importance"))
+
+
 def regression_metrics(pred: DataFrame, label_col: str, pred_col: str) -> DataFrame:
     """n, RMSE and R^2 of predictions."""
     err = F.col(pred_col) - F.col(label_col)

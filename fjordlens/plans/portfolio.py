@@ -180,7 +180,7 @@ def holding_spells(picks: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def net_of_cost_curve(picks: DataFrame, months: DataFrame, rate: float = 0.0015,
-                      capital: float = 100000.0) -> DataFrame:
+                      capital: float = 100000.0, flag: str = "top_n") -> DataFrame:
     """Equal-weight top-N account value after commissions on entry, swaps and rebalancing.
 
     Per month: ``gross`` = mean growth factor of the picks (a missing return
@@ -188,7 +188,7 @@ def net_of_cost_curve(picks: DataFrame, months: DataFrame, rate: float = 0.0015,
     ``1 - s * (1 - (1 - c)^2)`` later with ``s`` the share of last month's
     picks that left, ``rebalance`` = ``1 - 2c * sum(max(0, g / sum g - 1 / n))``.
     """
-    p = numbered_picks(picks, months)
+    p = numbered_picks(picks, months, flag)
     g = p.withColumn("g", 1 + F.coalesce(F.col("next_month_return").cast("double"), F.lit(0.0)) / 100)
     per_month = g.groupBy("seq").agg(F.count("*").alias("n"), F.sum("g").alias("sum_g"))
     drift = (g.join(per_month, "seq")
@@ -274,3 +274,58 @@ def reconcile_monthly(curve: DataFrame, monthly: DataFrame, capital: float = 100
     order = Window.orderBy(F.abs("gap").desc_nulls_last(), "year", "month")
     return j.withColumn("largest", F.row_number().over(order) == 1).select(
         "year", "month", "net", "gross", "gap", "largest")
+
+
+def yearly_fold_metrics(metrics: DataFrame, folds: DataFrame) -> DataFrame:
+    """Per test year: tested months, unweighted mean metrics and truncated mean train, test and decile sizes."""
+    j = metrics.join(folds.select("test_year", "test_month", "train_rows", "test_rows"), ["test_year", "test_month"])
+    decile = F.greatest(F.lit(1), F.floor(F.col("test_rows") / 10))
+    return j.groupBy(F.col("test_year").alias("year")).agg(
+        F.count("*").cast("int").alias("n_months"),
+        *[F.avg(m).alias(f"mean_{m}") for m in ("accuracy", "precision", "recall", "f1", "auc")],
+        F.floor(F.avg("train_rows")).cast("bigint").alias("avg_train_rows"),
+        F.floor(F.avg("test_rows")).cast("bigint").alias("avg_test_rows"),
+        F.floor(F.avg(decile)).cast("bigint").alias("avg_decile_size"))
+
+
+def curve_summary(by_year: DataFrame, capital: float = 100000.0) -> DataFrame:
+    """Per benchmark index: final net value, total return, commission (amount and share of capital), years ahead.
+
+    Reads the yearly net-versus-index table, which repeats the net figures
+    for each index, so every sum runs over one index's years.
+    """
+    agg = by_year.groupBy("ticker").agg(
+        F.count("*").cast("int").alias("n_years"),
+        F.max_by("end_value", "year").alias("final_value"),
+        F.sum("commission").alias("commission"),
+        F.count_if(F.col("beat")).cast("int").alias("years_ahead"))
+    return agg.select("ticker", "n_years", "final_value",
+                      ((F.col("final_value") / capital - 1) * 100).alias("total_return_pct"), "commission",
+                      (F.col("commission") / capital * 100).alias("commission_pct_of_capital"), "years_ahead")
+
+
+def compare_curves(a: DataFrame, b: DataFrame, name_a: str, name_b: str, capital: float = 100000.0) -> DataFrame:
+    """Two account curves side by side per month and per year, with their return gap.
+
+    ``grain`` is ``month`` or ``year``; a year row has a NULL month and
+    compares year-end values.  Curves hold one row per month, so the
+    month-ordered windows run over a calendar-sized table.
+    """
+    def monthly(c: DataFrame, tag: str) -> DataFrame:
+        w = Window.orderBy("year", "month")
+        prev = F.coalesce(F.lag("value").over(w), F.lit(capital))
+        return c.select("year", "month", F.col("value").alias(f"{tag}_value"),
+                        ((F.col("value") / prev - 1) * 100).alias(f"{tag}_return"))
+
+    def yearly(c: DataFrame, tag: str) -> DataFrame:
+        y = c.groupBy("year").agg(F.max_by("value", "month").alias("value"))
+        prev = F.coalesce(F.lag("value").over(Window.orderBy("year")), F.lit(capital))
+        return y.select("year", F.lit(None).cast("int").alias("month"), F.col("value").alias(f"{tag}_value"),
+                        ((F.col("value") / prev - 1) * 100).alias(f"{tag}_return"))
+
+    cols = [f"{name_a}_value", f"{name_b}_value", f"{name_a}_return", f"{name_b}_return"]
+    gap = (F.col(f"{name_a}_return") - F.col(f"{name_b}_return")).alias("return_gap")
+    m = monthly(a, name_a).join(monthly(b, name_b), ["year", "month"], "full")
+    y = yearly(a, name_a).join(yearly(b, name_b).drop("month"), "year", "full")
+    return (m.select(F.lit("month").alias("grain"), "year", "month", *cols, gap)
+            .unionByName(y.select(F.lit("year").alias("grain"), "year", "month", *cols, gap)))
