@@ -2,13 +2,18 @@
 
 A stage reused by many branches is computed once.  When the session names a
 checkpoint folder (``spark.checkpoint.dir``, shared storage on a cluster) the
-rows are written there and the lineage is cut, so a lost executor does not
-force a recomputation from the raw payloads and later plans stay small.
-Without one the rows are persisted in executor memory and disk.
+rows are written there as a Parquet table in a fresh folder and read back:
+the lineage is cut, so a lost executor does not force a recomputation from
+the raw payloads, later plans stay small, and later reads get columnar scans
+with column pruning, pushed filters and real sizes for adaptive execution.
+Without a checkpoint folder the rows are persisted in executor memory and
+disk.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -27,7 +32,10 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once: a reliable checkpoint if a checkpoint folder is set, else a persist."""
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
+    """Compute ``df`` once: a Parquet table under the checkpoint folder if one is set, else a persist."""
+    folder = checkpoint_dir(df)
+    if folder:
+        path = f"{folder.rstrip('/')}/stages/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
