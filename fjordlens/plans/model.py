@@ -377,6 +377,8 @@ def regression_metrics(pred: DataFrame, label_col: str, pred_col: str) -> DataFr
 
 
 def time_split_prepare(rows: DataFrame, features: list[str], split_year: int):
+    # The forest reads its input several times; compute the modelling rows once.
+    rows = materialize(rows)
     train = rows.filter(F.col("year") < split_year)
     test = rows.filter(F.col("year") >= split_year)
     stats = stats_of(fill_and_scale(unpivot(train, [], features), []).collect())
