@@ -4,6 +4,8 @@ shared folder used for written tables and checkpoints."""
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,18 +38,19 @@ def build_session(master: str = "local[*]", app_name: str = "fjordlens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, which all executors share.
 
-    Falls back to the SQL warehouse folder when no checkpoint folder is
-    configured; both are shared storage on a real cluster.
+    A local session without the setting gets a temporary folder; on a cluster
+    a missing setting is an error, because executors can't read each other's
+    local folders.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fjordlens-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 
