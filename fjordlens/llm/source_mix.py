@@ -158,5 +158,6 @@ def repeat_documents(docs: DataFrame, block_tokens: int = 4096, seed: int = 0) -
     copies = (mix_documents(docs, block_tokens, seed).groupBy("doc_id")
               .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies"))
               .where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies"))
-    wanted = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return wanted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*(docs[name] for name in docs.columns))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return (rows.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
