@@ -43,7 +43,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 7:
         splits = [(1, *rest) for rest in product((1, -1), repeat=max(languages - 1, 0)) if -1 in rest]
-        return np.array(splits, np.int8).reshape(-1, languages).T
+        return np.array(splits, np.int8).reshape(len(splits), languages).T
     random, bits = np.random.default_rng(0), int(np.ceil(12 * np.log2(languages)))
     half = np.where(np.arange(languages) % 2, 1, -1).astype(np.int8)
     draws = [np.stack([random.permutation(half) for _ in range(bits)], axis=1) for _ in range(50)]

@@ -8,7 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjordlens.llm import language_id, packing, quality, simhash, source_mix
+from fjordlens.llm import (
+    chat, embedding_links, language_id, packing, quality, sharding, simhash, source_mix, top_k, url_templates,
+)
+from fjordlens.llm.vectors import usable
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +66,36 @@ def tokenizer_file() -> str:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by inner product of 8-bit fractions."""
+    rows = _table(spark, data_dir, "embeddings").where(usable("embedding"))
+    scaled = rows.select(F.col("vec_id").alias("id"),
+                         F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
+    return (top_k.top_k(scaled.where(F.col("id") % 50 == 0), scaled, k=5)
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9."""
+    return embedding_links.near_vectors(_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+ALLOWED_SITES = ("com/", "www.example.com/en/")
+BLOCKED_SITES = ("example.com/en/", "net/es/", "net/fr/")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page by its URL, from site rules and the templates learned from them."""
+    return url_templates.judge(_table(spark, data_dir, "pages"), ALLOWED_SITES, BLOCKED_SITES)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, none above 64 MB of text."""
+    return sharding.shard_rows(_table(spark, data_dir, "documents"), limit=64 << 20)
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered for each of its speakers."""
+    return chat.rotate_perspectives(_table(spark, data_dir, "conversations"))
