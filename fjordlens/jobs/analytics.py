@@ -18,13 +18,17 @@ RATE = 0.0015
 
 
 class Backtest:
-    """The labelled matrix, its folds and the stand-in ranking of one data folder."""
+    """The labelled rows, their folds and the stand-in ranking of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, min_train: int = 36, min_test: int = 5, n: int = 20):
-        self.c = Curated.open(spark, data_dir)
+    With ``curated_dir``, the curated tables stored there are read instead of being built.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, min_train: int = 36, min_test: int = 5, n: int = 20,
+                 curated_dir: str | None = None):
+        self.c = Curated.open(spark, data_dir, stored_dir=curated_dir)
         self.spark = spark
-        self.labelled = self.c.labelled
-        self.folds = M.fold_plan(self.labelled, min_train, min_test)
+        self.labels = self.c.labels
+        self.folds = M.fold_plan(self.labels, min_train, min_test)
         self.n = n
         self._picks = None
         self._index = None
@@ -35,7 +39,7 @@ class Backtest:
 
     def test_rows(self) -> DataFrame:
         f = F.broadcast(self.folds.select(F.col("test_year").alias("year"), F.col("test_month").alias("month")))
-        return self.labelled.join(f, ["year", "month"], "left_semi")
+        return self.labels.join(f, ["year", "month"], "left_semi")
 
     def picks(self) -> DataFrame:
         if self._picks is None:
@@ -77,7 +81,7 @@ def fold_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training medians, means and scales of the 34 catalogue features for every fold."""
     b = Backtest(spark, data_dir)
-    return M.fold_fill_values(b.labelled, b.folds, b.c.store.feature_kpis)
+    return M.fold_fill_values(b.c.labelled, b.folds, b.c.store.feature_kpis)
 
 
 def fold_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,16 +114,19 @@ def backtest_outputs(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The forests are the expensive part of every backtest report.  Reports
     that read the same input files with the same settings in one application
-    share one run's written outputs; new or changed input files (Parquet
-    files are replaced, never edited) start a new run.
+    share one run's written outputs; input files with another name, size or
+    modification time start a new run.
     """
     b = Backtest(spark, data_dir, min_train, min_test)
-    inputs = tuple(sorted(b.c.store.raw.inputFiles()) + sorted(b.c.store.kpi_catalog_df.inputFiles()))
+    files = [spark.read.parquet(f"{data_dir}/{name}.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for name in ("api_responses", "kpi_catalog")]
+    inputs = tuple(sorted(tuple(row) for row in files[0].union(files[1]).collect()))
     key = (inputs, min_train, min_test, tuple(sorted(M.FOREST.items())))
     if output_dir is None and key in _BACKTEST_RUNS:
         return _BACKTEST_RUNS[key]
     out = output_dir or new_run_dir(spark, "backtest")
-    paths = M.walk_forward(b.labelled, b.features, out, min_train, min_test, parallel=parallel)
+    paths = M.walk_forward(b.c.labelled, b.features, out, min_train, min_test, parallel=parallel)
     _BACKTEST_RUNS[key] = paths
     return paths
 
@@ -131,6 +138,16 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, output_dir: str |
     return M.backtest_scores(spark, paths["scores"])
 
 
+def forest_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall, F1 and AUC of the walk-forward forests, one row per fold with its size."""
+    b = Backtest(spark, data_dir)
+    paths = backtest_outputs(spark, data_dir)
+    keys = ["test_year", "test_month"]
+    positives = spark.read.parquet(paths["scores"]).groupBy(*keys).agg(F.count_if(F.col("label") == 1).alias("positives"))
+    return (b.folds.join(positives, keys).join(spark.read.parquet(paths["fold_metrics"]), keys)
+            .select(*keys, "train_rows", "test_rows", "positives", "accuracy", "precision", "recall", "f1", "auc"))
+
+
 def top_features_by_year(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The walk-forward forests' most important features in each test year."""
     paths = backtest_outputs(spark, data_dir)
@@ -147,7 +164,7 @@ def predict_live(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Rank the live month; append a prediction_runs row and write the top 30 features."""
     b = Backtest(spark, data_dir)
     live = b.c.live()
-    picks, imp, _ = M.predict_live(b.labelled, live, b.features)
+    picks, imp, _ = M.predict_live(b.c.labelled, live, b.features)
     out = output_dir or new_run_dir(spark, "live")
     picks.write.mode("errorifexists").parquet(f"{out}/picks")
     saved = spark.read.parquet(f"{out}/picks")
@@ -163,13 +180,13 @@ def predict_live(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled model inputs beside each live score and predicted class."""
     b = Backtest(spark, data_dir)
-    _, _, audit = M.predict_live(b.labelled, b.c.live(), b.features)
+    _, _, audit = M.predict_live(b.c.labelled, b.c.live(), b.features)
     return audit
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Backtest(spark, data_dir)
-    return M.feature_profile(b.labelled, b.features)
+    return M.feature_profile(b.c.labelled, b.features)
 
 
 def _annual_view(c: Curated) -> DataFrame:
@@ -203,8 +220,8 @@ def index_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return PF.index_monthly_returns(Curated.open(spark, data_dir).raw)
 
 
-def ranked_picks(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return Backtest(spark, data_dir, n=n).picks().select(
+def ranked_picks(spark: SparkSession, data_dir: str, n: int = 20, curated_dir: str | None = None) -> DataFrame:
+    return Backtest(spark, data_dir, n=n, curated_dir=curated_dir).picks().select(
         "instrument_id", "year", "month", "score", "rank", "top_n", "top_30", "top_decile",
         "next_month_return", "next_month_excess_return")
 

@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fjordlens.plans import reference_data, targets
-from fjordlens.plans.pipeline import Curated
+from fjordlens.plans import targets
+from fjordlens.plans.pipeline import Curated, write_table
+from fjordlens.session import new_run_dir
+
+
+def _written(spark: SparkSession, data_dir: str, output_dir: str | None) -> Curated:
+    """Curated tables that are written under their names to ``output_dir``, by default a new shared folder."""
+    return Curated.open(spark, data_dir, tables_dir=output_dir or new_run_dir(spark, "curated"))
 
 
 def instrument_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,15 +25,15 @@ def kpi_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return Curated.open(spark, data_dir).kpi_long
 
 
-def fundamentals(spark: SparkSession, data_dir: str, mode: str = "max") -> DataFrame:
+def fundamentals(spark: SparkSession, data_dir: str, mode: str = "max", output_dir: str | None = None) -> DataFrame:
     """Wide fundamentals table, one typed column per catalogue KPI."""
-    c = Curated.open(spark, data_dir)
+    c = _written(spark, data_dir, output_dir)
     return c.fundamentals if mode == "max" else c.fundamentals_latest()
 
 
-def curated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily prices with the daily return."""
-    return Curated.open(spark, data_dir).prices
+    return _written(spark, data_dir, output_dir).prices
 
 
 def dividend_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +44,16 @@ def return_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return Curated.open(spark, data_dir).return_targets
 
 
-def annual_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Curated.open(spark, data_dir).annual_targets
+def annual_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _written(spark, data_dir, output_dir).annual_targets
 
 
 def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Curated.open(spark, data_dir).report_dates
 
 
-def pre_report_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Curated.open(spark, data_dir).pre_report
+def pre_report_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _written(spark, data_dir, output_dir).pre_report
 
 
 def insider_trades(spark: SparkSession, data_dir: str, snapshots: str = "newest") -> DataFrame:
@@ -61,8 +68,8 @@ def buyback_events(spark: SparkSession, data_dir: str, snapshots: str = "newest"
     return c.buyback_events if snapshots == "newest" else holdings.buyback_events(c.raw, snapshots)
 
 
-def holdings_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Curated.open(spark, data_dir).holdings
+def holdings_yearly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _written(spark, data_dir, output_dir).holdings
 
 
 def report_publication_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +84,12 @@ def dividend_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return Curated.open(spark, data_dir).dividend_asof
 
 
-def monthly_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Curated.open(spark, data_dir).monthly_targets
+def monthly_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _written(spark, data_dir, output_dir).monthly_targets
 
 
-def monthly_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Curated.open(spark, data_dir).monthly_price
+def monthly_price_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _written(spark, data_dir, output_dir).monthly_price
 
 
 def approx_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +98,6 @@ def approx_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.approx_monthly_median(c.month_ends, c.dividend_asof)
 
 
-def annual_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_data.annual(Curated.open(spark, data_dir).fundamentals)
-
-
 def fundamentals_asof_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time fundamentals of each instrument-month."""
     c = Curated.open(spark, data_dir)
@@ -119,9 +122,9 @@ def asset_quality_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Curated.open(spark, data_dir).asset_quality
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly point-in-time matrix of 73 features with labels."""
-    return Curated.open(spark, data_dir).matrix
+def feature_matrix(spark: SparkSession, data_dir: str, curated_dir: str | None = None) -> DataFrame:
+    """The monthly point-in-time matrix of 73 features with labels, from stored curated tables if given."""
+    return Curated.open(spark, data_dir, stored_dir=curated_dir).matrix
 
 
 def live_universe(spark: SparkSession, data_dir: str, days: int = 10) -> DataFrame:
@@ -145,20 +148,6 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.technical_indicators(Curated.open(spark, data_dir).prices)
 
 
-def write_curated(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each curated table to its own folder; prices are partitioned by year."""
-    from pyspark.sql import functions as F
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out_dir}/{name}"
-        if name == "prices":
-            df.withColumn("year", F.year("date")).write.mode("errorifexists").partitionBy("year").parquet(path)
-        else:
-            df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    return paths
-
-
 def curated_refresh(spark: SparkSession, data_dir: str, instruments: list[int] | None = None,
                     output_dir: str | None = None) -> DataFrame:
     """Rebuild all seven curated tables from the stored responses into a new folder.
@@ -166,13 +155,10 @@ def curated_refresh(spark: SparkSession, data_dir: str, instruments: list[int] |
     With ``instruments`` only their rows are written; market medians are
     still taken over every instrument.  Returns one row per written table.
     """
-    from pyspark.sql import functions as F
-
-    from fjordlens.session import new_run_dir
     out = output_dir or new_run_dir(spark, "curated")
-    paths = write_curated(Curated.open(spark, data_dir, instruments).tables(), out)
-    parts = [spark.read.parquet(p).agg(F.lit(n).alias("table_name"), F.lit(p).alias("path"),
-                                       F.count("*").alias("rows")) for n, p in paths.items()]
+    tables = Curated.open(spark, data_dir, instruments).tables()
+    parts = [write_table(df, out, name).agg(F.lit(name).alias("table_name"), F.lit(f"{out}/{name}").alias("path"),
+                                            F.count("*").alias("rows")) for name, df in tables.items()]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -8,31 +8,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fjordlens.operators.materialize import materialize, release
 from fjordlens.operators.merge import upsert
 from fjordlens.plans import ingest, inventory, quality
 from fjordlens.plans.pipeline import Curated
-from fjordlens.session import new_run_dir
+from fjordlens.session import new_run_dir, path_exists
 from fjordlens.sources.tables import Store
 
 
 # --- ingest and maintenance ----------------------------------------------------
 
 def ingest_landed_envelopes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Landed envelope files to raw response rows; unreadable files go to quarantine.
+    """Landed envelope files to raw response rows; unreadable files go to quarantine with the reason.
 
-    With ``output_dir`` the kept rows are appended to ``<output_dir>/raw`` and
-    the quarantine to ``<output_dir>/quarantine``.
+    New rows are appended to ``<output_dir>/raw`` and ``<output_dir>/quarantine``, by default in a new shared folder.
+    Files that a former run stored there are skipped, and so are successes on a day that has one.  Returns all kept rows.
     """
-    kept, quarantined = ingest.ingest_envelopes(Store(spark, data_dir).landed)
-    if output_dir:
-        ingest.append_raw(kept, f"{output_dir}/raw")
-        quarantined.write.mode("append").parquet(f"{output_dir}/quarantine")
-    return kept
-
-
-def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed files that could not be read, with the reason."""
-    return ingest.ingest_envelopes(Store(spark, data_dir).landed)[1]
+    out = output_dir or new_run_dir(spark, "responses")
+    landed = Store(spark, data_dir).landed
+    stored = spark.read.parquet(f"{out}/raw") if path_exists(spark, f"{out}/raw") else None
+    if stored is not None:
+        landed = landed.join(stored.select(F.col("source_file").alias("file_path")), "file_path", "left_anti")
+    if path_exists(spark, f"{out}/quarantine"):
+        landed = landed.join(spark.read.parquet(f"{out}/quarantine").select("file_path"), "file_path", "left_anti")
+    kept, quarantined = ingest.ingest_envelopes(landed, stored)
+    kept, quarantined = materialize(kept), materialize(quarantined)  # before the tables that they were compared with grow
+    ingest.append_raw(kept, f"{out}/raw")
+    quarantined.write.mode("append").parquet(f"{out}/quarantine")
+    release(kept, quarantined)
+    return spark.read.parquet(f"{out}/raw").select(*ingest.KEPT_COLUMNS)
 
 
 def daily_unique_responses(spark: SparkSession, data_dir: str, keep: str = "first") -> DataFrame:
@@ -142,7 +146,8 @@ def kpi_history(spark: SparkSession, data_dir: str, instrument: int | None = Non
 
 
 def kpi_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.kpi_tiers(Store(spark, data_dir).raw)
+    store = Store(spark, data_dir)
+    return inventory.kpi_tiers(store.raw, store.kpi_catalog_df)
 
 
 def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:

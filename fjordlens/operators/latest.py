@@ -34,8 +34,3 @@ def newest_version_rows(df: DataFrame, keys: list[str], order: list[str]) -> Dat
     best = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"))
     cond = [df[k].eqNullSafe(best[k]) for k in keys] + [F.struct(*[df[o] for o in order]) == best["_best"]]
     return df.join(best, cond, "left_semi")
-
-
-def latest_overall(df: DataFrame, order: list[str]) -> DataFrame:
-    """The single newest row of a table (top-1)."""
-    return df.orderBy(*[F.col(c).desc() for c in order]).limit(1)

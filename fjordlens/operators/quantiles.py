@@ -16,6 +16,10 @@ task.  ``exact_percentile`` gives the same result with bounded memory:
    ranks; the two values around position ``(n - 1) * p`` are interpolated as
    Spark's ``percentile`` does.
 
+The bounds, one row per group, go to every task, so values are counted where
+they lie and then spread by group and value.  Groups are months, features or
+folds, whose number the calendar and the feature list bound.
+
 Groups smaller than ``accuracy`` take all their distinct values as
 candidates, which is bounded by ``accuracy``.  A group with no non-null value
 gets no row.
@@ -48,7 +52,7 @@ def exact_percentile(df: DataFrame, keys: list[str], value: str, p: float, name:
                            F.when(large, F.col("_b")[1]).alias("_hi"))
     # One aggregate gives both the values inside the bracket (with their
     # counts) and, under a NULL value, the count of values below it.
-    rows = v.join(bounds, keys).filter(F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
+    rows = v.join(F.broadcast(bounds), keys).filter(F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
     inside = F.when(F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")), F.col("_v"))
     counted = rows.groupBy(*keys, inside.alias("_x")).agg(F.count("*").alias("_c"), F.first("_n").alias("_n"))
     below = counted.filter(F.col("_x").isNull()).select(*keys, F.col("_c").alias("_below"))

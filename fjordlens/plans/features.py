@@ -148,33 +148,48 @@ def size_and_holdings_features(monthly: DataFrame, asof: DataFrame, holdings: Da
         *HOLDINGS_FEATURES)
 
 
-def technical_indicators(prices: DataFrame, ema_terms: int = 500) -> DataFrame:
+EMA_BLOCK = 500
+
+
+def exponential_mean(rows: DataFrame, value: str, terms: int, name: str) -> DataFrame:
+    """Add the exponential mean of ``value`` over all rows of an instrument by date, seeded with the first value.
+
+    Within a block of rows, the mean is a weighted running sum plus a share of the value carried into the block;
+    the carried value follows from the ends of the few blocks before it.
+    """
+    alpha = 2.0 / (terms + 1)
+    keep = 1 - alpha
+    by_date = Window.partitionBy("instrument_id").orderBy("date")
+    in_block = Window.partitionBy("instrument_id", "_block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    row = F.row_number().over(by_date) - 1
+    part = F.when(F.col("_row") == 0, F.col(value)).otherwise(F.col(value) * alpha)
+    rows = (rows.withColumn("_row", row).withColumn("_block", F.floor(F.col("_row") / EMA_BLOCK))
+            .withColumn("_place", F.col("_row") % EMA_BLOCK))
+    rows = rows.withColumn("_own", F.sum(part * F.pow(F.lit(keep), -F.col("_place"))).over(in_block) * F.pow(F.lit(keep), F.col("_place")))
+    ends = F.collect_list(F.when(F.col("_place") == EMA_BLOCK - 1, F.col("_own"))).over(before)
+    carried = F.aggregate(ends, F.lit(0.0), lambda total, end: total * keep ** EMA_BLOCK + end)
+    return (rows.withColumn(name, F.col("_own") + carried * F.pow(F.lit(keep), F.col("_place") + 1))
+            .drop("_row", "_block", "_place", "_own"))
+
+
+def technical_indicators(prices: DataFrame) -> DataFrame:
     """Textbook daily indicators over valid closes (rows, not calendar days).
 
     SMA 50/200, RSI 14 with simple means, MACD (EMA12 - EMA26) with an EMA9
-    signal, and 20-row Bollinger bands with the population deviation.  Each
-    EMA is folded over the last ``ema_terms`` closes; an older seed would
-    change a value by less than (1 - alpha) ** ema_terms, far below double
-    precision for the default.
+    signal, and 20-row Bollinger bands with the population deviation.
     """
     w = Window.partitionBy("instrument_id").orderBy("date")
-    c = F.col("close").cast("double")
-    base = valid_closes(prices).select("instrument_id", "date", c.alias("c"))
+    base = valid_closes(prices).select("instrument_id", "date", F.col("close").cast("double").alias("c"))
     cc = F.col("c")
 
     def sma(n):
         frame = w.rowsBetween(-(n - 1), 0)
         return F.when(F.count(cc).over(frame) == n, F.avg(cc).over(frame))
 
-    def ema(x: Column, n: int) -> Column:
-        alpha = 2.0 / (n + 1)
-        hist = F.collect_list(x).over(w.rowsBetween(-(ema_terms - 1), 0))
-        return F.aggregate(F.slice(hist, 2, ema_terms), F.element_at(hist, 1),
-                           lambda acc, v: acc * (1 - alpha) + v * alpha)
-
-    diff = cc - F.lag(cc).over(w)
-    step = base.select("instrument_id", "date", "c", diff.alias("d"),
-                       ema(cc, 12).alias("e12"), ema(cc, 26).alias("e26"))
+    step = base.withColumn("d", cc - F.lag(cc).over(w))
+    step = exponential_mean(exponential_mean(step, "c", 12, "e12"), "c", 26, "e26")
+    step = exponential_mean(step.withColumn("macd", F.col("e12") - F.col("e26")), "macd", 9, "macd_signal")
     f14 = w.rowsBetween(-13, 0)
     gain = F.avg(F.greatest(F.col("d"), F.lit(0.0))).over(f14)
     loss = F.avg(F.greatest(-F.col("d"), F.lit(0.0))).over(f14)
@@ -185,11 +200,9 @@ def technical_indicators(prices: DataFrame, ema_terms: int = 500) -> DataFrame:
     mid = F.avg(cc).over(f20)
     sd = F.stddev_pop(cc).over(f20)
     full20 = F.count(cc).over(f20) == 20
-    out = step.select("instrument_id", "date", sma(50).alias("sma_50"), sma(200).alias("sma_200"),
-                      rsi.alias("rsi_14"), (F.col("e12") - F.col("e26")).alias("macd"),
-                      F.when(full20, mid + 2 * sd).alias("bb_upper"), F.when(full20, mid - 2 * sd).alias("bb_lower"))
-    return out.select("instrument_id", "date", "sma_50", "sma_200", "rsi_14", "macd",
-                      ema(F.col("macd"), 9).alias("macd_signal"), "bb_upper", "bb_lower")
+    return step.select("instrument_id", "date", sma(50).alias("sma_50"), sma(200).alias("sma_200"),
+                       rsi.alias("rsi_14"), "macd", "macd_signal",
+                       F.when(full20, mid + 2 * sd).alias("bb_upper"), F.when(full20, mid - 2 * sd).alias("bb_lower"))
 
 
 def feature_matrix(monthly: DataFrame, asof: DataFrame, month_price: DataFrame, size: DataFrame,

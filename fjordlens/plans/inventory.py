@@ -28,16 +28,15 @@ def payload_profile(raw: DataFrame) -> DataFrame:
     kind = (F.when(v.isNull(), "invalid")
             .when(first == "{", "object").when(first == "[", "array").when(first == '"', "string")
             .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))
-    prof = rows.select("id", "raw_data", kind.alias("json_type"))
-    members = F.from_json(F.col("raw_data"), T.MapType(T.StringType(), T.StringType()))
-    prof = prof.withColumn("_m", F.when(F.col("json_type") == "object", members))
+    members = F.try_variant_get(v, "$", "map<string,variant>")
+    prof = rows.select("id", "raw_data", kind.alias("json_type"), F.when(first == "{", members).alias("_m"))
     keys = F.array_sort(F.map_keys("_m"))
-    arrays = F.filter(keys, lambda k: F.ltrim(F.element_at(F.col("_m"), k)).startswith("["))
-    first_array = F.element_at(F.col("_m"), F.element_at(arrays, 1))
+    arrays = F.filter(F.transform(keys, lambda k: F.try_variant_get(F.element_at(F.col("_m"), k), "$", "array<variant>")),
+                      lambda member: member.isNotNull())
     return prof.select(
         "id", "json_type", F.octet_length("raw_data").alias("n_bytes"),
         F.when(F.col("json_type") == "object", keys).alias("keys"),
-        F.when(F.size(arrays) > 0, F.json_array_length(first_array)).alias("array_len"))
+        F.when(F.size(arrays) > 0, F.size(F.element_at(arrays, 1))).alias("array_len"))
 
 
 def price_summary(raw: DataFrame) -> DataFrame:
@@ -97,7 +96,9 @@ def kpi_summary(kpi_rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def coverage_report(names: DataFrame, dimension: DataFrame, prices: DataFrame, reports: DataFrame,
                     kpis: DataFrame) -> DataFrame:
-    """One row per instrument seen anywhere, with name and price, report and KPI coverage.
+    """One row per instrument of the newest list, prices, reports or KPIs, with its name and coverage.
+
+    ``names`` only looks names up: an instrument that is known from nothing but an old list gets no row.
 
     The sources are stacked and grouped once by instrument instead of being
     full-outer-joined one after another, so the whole report is one shuffle.
@@ -106,16 +107,17 @@ def coverage_report(names: DataFrame, dimension: DataFrame, prices: DataFrame, r
             "last_date": T.DateType(), "annual_reports": T.IntegerType(), "r12_reports": T.IntegerType(),
             "quarterly_reports": T.IntegerType(), "kpis": T.LongType(), "data_points": T.LongType()}
 
-    def part(df: DataFrame, have: list[str]) -> DataFrame:
-        return df.select("instrument_id", *[
+    def part(df: DataFrame, have: list[str], counts: bool = True) -> DataFrame:
+        return df.select("instrument_id", F.lit(counts).alias("_counts"), *[
             (F.col(c) if c in have else F.lit(None)).cast(t).alias(c) for c, t in cols.items()])
 
     stacked = (part(dimension.select("instrument_id"), [])
-               .unionByName(part(names, ["name"]))
+               .unionByName(part(names, ["name"], counts=False))
                .unionByName(part(prices, ["days", "first_date", "last_date"]))
                .unionByName(part(reports, ["annual_reports", "r12_reports", "quarterly_reports"]))
                .unionByName(part(kpis, ["kpis", "data_points"])))
-    return stacked.groupBy("instrument_id").agg(*[F.max(c).alias(c) for c in cols])
+    return (stacked.groupBy("instrument_id").agg(F.max("_counts").alias("_counts"), *[F.max(c).alias(c) for c in cols])
+            .filter("_counts").drop("_counts"))
 
 
 def kpi_year_values(kpi_rows_named: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -188,30 +190,17 @@ def kpi_history(kpi_rows_named: DataFrame, instrument: int | None, names: list[s
     return newest.select("kpi_name", "year", "period", "value", "fetch_timestamp")
 
 
-# Display names that make up the first KPI tier (valuation and margin ratios).
-TIER1_NAMES = ["Dividend Yield", "P/E", "P/S", "P/B", "EV/EBIT", "EV/EBITDA", "EV/FCF", "EV/S",
-               "Gross Margin", "Operating Margin", "Profit Margin", "FCF Margin", "EBITDA Margin", "OCF Margin"]
-# LIKE patterns of the second tier (ownership and quality scores) and the third (short selling, buybacks).
-TIER2_PATTERNS = ["Insider Net%", "Top % Shareholder%"]
-TIER2_NAMES = ["F-Score (Piotroski)"]
-TIER3_PATTERNS = ["Short-Selling%", "Buyback%"]
-
-
-def kpi_tiers(raw: DataFrame) -> DataFrame:
-    """Distinct stored KPI display names per name-based tier."""
-    n = F.col("kpi_name")
+def kpi_tiers(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct stored KPI display names by what the catalogue uses them for.
 
-    def any_like(patterns):
-        cond = F.lit(False)
-        for p in patterns:
-            cond = cond | n.like(p)
-        return cond
-
-    tier = (F.when(n.isin(TIER1_NAMES), "Tier 1")
-            .when(any_like(TIER2_PATTERNS) | n.isin(TIER2_NAMES), "Tier 2")
-            .when(any_like(TIER3_PATTERNS), "Tier 3").otherwise("Other"))
-    return (raw.filter(n.isNotNull()).select(tier.alias("tier"), "kpi_name")
-            .groupBy("tier").agg(F.countDistinct("kpi_name").alias("kpi_count")))
+    Names that feed the model form the first tier, other catalogued ones the second, and names whose endpoint the
+    catalogue doesn't list the third.
+    """
+    uses = catalog.select(F.concat(F.lit("kpi_"), "endpoint_slug", F.lit("_batch")).alias("endpoint_name"),
+                          F.when(F.col("feature_position").isNotNull(), "model feature").otherwise("stored only").alias("tier"))
+    named = raw.filter(F.col("kpi_name").isNotNull()).select("endpoint_name", "kpi_name").distinct()
+    return (named.join(uses, "endpoint_name", "left").groupBy(F.coalesce("tier", F.lit("not in catalogue")).alias("tier"))
+            .agg(F.countDistinct("kpi_name").alias("kpi_count")))
 
 
 def instrument_counts(raw: DataFrame) -> DataFrame:

@@ -200,18 +200,19 @@ def classification_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
     """Accuracy, precision, recall, F1 and ROC AUC per group.
 
     AUC is the rank-sum statistic with average ranks on ties, and 0.0 for a
-    group with one class.  Zero divisors give 0.
+    group with one class.  Zero divisors give 0.  Rows are counted per score
+    before any are ordered.
     """
-    w = Window.partitionBy(*keys).orderBy("score")
-    ties = Window.partitionBy(*keys, "score")
-    ranked = scored.withColumn("_rank", F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
     pos = F.col("label") == 1
     pred = F.col("predicted") == 1
-    agg = ranked.groupBy(*keys).agg(
+    counts = scored.groupBy(*keys, "score").agg(
         F.count("*").alias("_n"), F.count_if(pos & pred).alias("_tp"), F.count_if(~pos & pred).alias("_fp"),
         F.count_if(pos & ~pred).alias("_fn"), F.count_if(~pos & ~pred).alias("_tn"),
-        F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_q"),
-        F.sum(F.when(pos, F.col("_rank"))).alias("_r"))
+        F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_q"))
+    upto = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_rank", F.sum("_n").over(upto) - (F.col("_n") - 1) / 2.0)
+    agg = ranked.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("_n", "_tp", "_fp", "_fn", "_tn", "_p", "_q")],
+                                    F.sum(F.col("_rank") * F.col("_p")).alias("_r"))
 
     def ratio(a, b):
         return F.when(b > 0, a / b).otherwise(F.lit(0.0))
@@ -329,7 +330,7 @@ def predict_live(labelled: DataFrame, live: DataFrame, features: list[str], top_
     picks = ranked.select("instrument_id", "year", "month", "company_name", "score", "rank",
                           (F.col("rank") <= top_n).alias("in_top_20"),
                           (F.col("rank") <= max(1, n // 10)).alias("in_top_decile"))
-    audit = apply_scaling(ranked, stats, features).select(
+    audit = ranked.select(  # ``fit_and_score`` has scaled the features already
         "instrument_id", "year", "month", "company_name", "score", (F.col("score") >= 0.5).cast("int")
         .alias("predicted_outperform"), "rank", *features)
     imp = importances_frame(spark, model, features, {"run": "live"})

@@ -18,10 +18,29 @@ from fjordlens.operators.materialize import materialize
 from fjordlens.sources.tables import Store
 
 
+TABLES = ("fundamentals", "prices", "annual_targets", "pre_report", "holdings", "monthly_targets", "monthly_price")
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a curated table under its name, prices partitioned by year, and return it as stored."""
+    path, spark = f"{folder}/{name}", df.sparkSession
+    if name == "prices":
+        df.withColumn("year", F.year("date")).write.mode("errorifexists").partitionBy("year").parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(df.columns)
+
+
 class Curated:
-    """The seven curated tables (and their building blocks) of one store."""
+    """The seven curated tables (and their building blocks) of one store.
+
+    ``tables_dir`` names a folder in which the tables that a job builds are kept under their names.
+    ``stored_dir`` names one that holds all seven already: they are then read instead of being built from
+    the raw responses.
+    """
 
-    def __init__(self, store: Store, instruments: list[int] | None = None, reuse: bool = True):
+    def __init__(self, store: Store, instruments: list[int] | None = None, reuse: bool = True,
+                 tables_dir: str | None = None, stored_dir: str | None = None):
         self.store = store
         # Stages read by several later stages are materialised once (see
         # ``operators.materialize``); this keeps every later plan small.
@@ -29,13 +48,20 @@ class Curated:
         # Optional restriction to chosen instruments.  It is applied to the
         # outputs, after market medians are taken over all instruments.
         self.instruments = instruments
+        self.tables_dir = tables_dir
+        if stored_dir:
+            for name in TABLES:
+                stored = store.spark.read.parquet(f"{stored_dir}/{name}")
+                self.__dict__[name] = stored.drop("year") if name == "prices" else stored
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, instruments: list[int] | None = None,
-             reuse: bool = True) -> "Curated":
-        return cls(Store(spark, data_dir), instruments, reuse)
+             reuse: bool = True, tables_dir: str | None = None, stored_dir: str | None = None) -> "Curated":
+        return cls(Store(spark, data_dir), instruments, reuse, tables_dir, stored_dir)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        if name and self.tables_dir:
+            return write_table(df, self.tables_dir, name)
         return materialize(df) if self.reuse else df
 
     @property
@@ -57,18 +83,14 @@ class Curated:
 
     @cached_property
     def fundamentals(self) -> DataFrame:
-        return self._keep(reference_data.fundamentals(self.kpi_long, self.store.kpi_catalog, self.dimension))
+        return self._keep(reference_data.fundamentals(self.kpi_long, self.store.kpi_catalog, self.dimension), "fundamentals")
 
     def fundamentals_latest(self) -> DataFrame:
         return reference_data.fundamentals(self.kpi_long, self.store.kpi_catalog, self.dimension, mode="latest")
 
-    @cached_property
-    def annual_fundamentals(self) -> DataFrame:
-        return reference_data.annual(self.fundamentals)
-
     @cached_property
     def prices(self) -> DataFrame:
-        return self._keep(prices.curated_prices(self.raw))
+        return self._keep(prices.curated_prices(self.raw), "prices")
 
     @cached_property
     def dividend_targets(self) -> DataFrame:
@@ -80,7 +102,7 @@ class Curated:
 
     @cached_property
     def annual_targets(self) -> DataFrame:
-        return targets.annual_targets(self.dividend_targets, self.return_targets)
+        return self._keep(targets.annual_targets(self.dividend_targets, self.return_targets), "annual_targets")
 
     @cached_property
     def report_dates(self) -> DataFrame:
@@ -88,7 +110,7 @@ class Curated:
 
     @cached_property
     def pre_report(self) -> DataFrame:
-        return self._keep(events.pre_report_features(self.report_dates, self.prices))
+        return self._keep(events.pre_report_features(self.report_dates, self.prices), "pre_report")
 
     @cached_property
     def insider_trades(self) -> DataFrame:
@@ -100,7 +122,7 @@ class Curated:
 
     @cached_property
     def holdings(self) -> DataFrame:
-        return self._keep(holdings.holdings_yearly(self.insider_trades, self.buyback_events))
+        return self._keep(holdings.holdings_yearly(self.insider_trades, self.buyback_events), "holdings")
 
     @cached_property
     def month_ends(self) -> DataFrame:
@@ -116,11 +138,11 @@ class Curated:
 
     @cached_property
     def monthly_targets(self) -> DataFrame:
-        return self._keep(targets.monthly_targets(self.month_ends, self.dividend_asof))
+        return self._keep(targets.monthly_targets(self.month_ends, self.dividend_asof), "monthly_targets")
 
     @cached_property
     def monthly_price(self) -> DataFrame:
-        return self._keep(events.monthly_price_features(self.monthly_targets, self.prices))
+        return self._keep(events.monthly_price_features(self.monthly_targets, self.prices), "monthly_price")
 
     @cached_property
     def yield_history(self) -> DataFrame:
@@ -153,19 +175,20 @@ class Curated:
 
     @cached_property
     def labelled(self) -> DataFrame:
+        """The training rows with all model features."""
         return features.labelled_rows(self.matrix)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        """The same rows without features, for folds and portfolios."""
+        reports = features.fundamentals_asof_monthly(self.monthly_targets, self.fundamentals, self.publication_dates, [])
+        names = self.dimension.select("instrument_id", F.col("name").alias("company_name"))
+        return self._keep(features.labelled_rows(
+            self.monthly_targets.join(reports, ["instrument_id", "year", "month"], "left").join(names, "instrument_id", "left")))
+
     def live(self, days: int = 10) -> DataFrame:
         return features.live_universe(self.matrix, days)
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven curated tables, restricted to the chosen instruments if any."""
-        return {
-            "fundamentals": self.scoped(self.fundamentals),
-            "prices": self.scoped(self.prices),
-            "annual_targets": self.scoped(self.annual_targets),
-            "pre_report": self.scoped(self.pre_report),
-            "holdings": self.scoped(self.holdings),
-            "monthly_targets": self.scoped(self.monthly_targets),
-            "monthly_price": self.scoped(self.monthly_price),
-        }
+        return {name: self.scoped(getattr(self, name)) for name in TABLES}

@@ -20,7 +20,7 @@ PORTFOLIOS = ["top_n", "top_30", "top_decile"]
 
 def standin_score(instrument="instrument_id", year="year", month="month"):
     """Deterministic stand-in score that uses no future data (and has ties)."""
-    return ((F.col(instrument) * 37 + (F.col(year) * 12 + F.col(month)) * 11) % 50) / 50.0
+    return ((F.col(instrument).cast("long") * 37 + (F.col(year) * 12 + F.col(month)) * 11) % 50) / 50.0
 
 
 def rank_picks(scored: DataFrame, n: int = 20) -> DataFrame:

@@ -65,6 +65,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists in any store that Spark can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh output folder under the shared folder for one run of a job.
 

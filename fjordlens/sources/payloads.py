@@ -190,5 +190,5 @@ def index_snapshots(raw: DataFrame) -> DataFrame:
     rows = ok_rows(raw, F.col("endpoint_name").startswith("index_"), BASE)
     rows = parse_payload(rows, INDEX_PAYLOAD)
     return rows.select("id", "fetch_timestamp",
-                       F.substring("endpoint_name", 7, 1 << 20).alias("ticker"),
+                       F.expr("substring(endpoint_name, 7)").alias("ticker"),
                        F.col("payload.ohlc").alias("bars"))

@@ -19,9 +19,6 @@ RAW_COLUMNS = [
     "fetch_timestamp", "success", "error_message", "raw_data", "request_params",
 ]
 
-# The KPI catalogue is a fixed reference list; refuse to plan over something far larger.
-MAX_CATALOG_ROWS = 1000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet`` (a file or a folder of files) with a column list."""
@@ -69,10 +66,7 @@ class Store:
     @cached_property
     def kpi_catalog(self) -> list[dict]:
         """The catalogue rows in id order, used to name and type the KPI columns."""
-        rows = self.kpi_catalog_df.orderBy("kpi_id").limit(MAX_CATALOG_ROWS + 1).collect()
-        if len(rows) > MAX_CATALOG_ROWS:
-            raise ValueError("kpi_catalog is larger than a reference list should be")
-        return [r.asDict() for r in rows]
+        return [r.asDict() for r in self.kpi_catalog_df.orderBy("kpi_id").collect()]
 
     @cached_property
     def feature_kpis(self) -> list[str]:
@@ -80,16 +74,6 @@ class Store:
         rows = [r for r in self.kpi_catalog if r["feature_position"] is not None]
         return [r["column_name"] for r in sorted(rows, key=lambda r: r["feature_position"])]
 
-    def kpi_columns(self) -> list[tuple[int, str, int, int]]:
-        return [(r["kpi_id"], r["column_name"], r["decimal_precision"], r["decimal_scale"])
-                for r in self.kpi_catalog]
-
-    def kpi_type(self, column: str) -> str:
-        for r in self.kpi_catalog:
-            if r["column_name"] == column:
-                return f"decimal({r['decimal_precision']},{r['decimal_scale']})"
-        raise KeyError(column)
-
 
 def successes(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("success") & F.col("raw_data").isNotNull())
