@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fjordlens.operators.materialize import materialize
 from fjordlens.operators.quantiles import exact_percentile
+from fjordlens.operators.ranking import rank_by_score
 
 # Forest settings of the ranking model.
 FOREST = dict(numTrees=200, maxDepth=8, minInstancesPerNode=10, featureSubsetStrategy="sqrt", seed=42)
@@ -91,7 +92,7 @@ def fill_and_scale(long: DataFrame, keys: list[str]) -> DataFrame:
 
 
 # Buckets of the per-feature value grid used to locate each fold's median.
-FOLD_BUCKETS = 1024
+FOLD_BUCKETS = 128
 
 
 def bucket_index(df: DataFrame, value: str, cuts: str, out: str, size: int) -> DataFrame:
@@ -164,9 +165,12 @@ def fold_fill_values(labelled: DataFrame, folds: DataFrame, features: list[str],
     targets = targets.select(*keys, "_fold_seq", "feature", "_b", (F.col("_cum") - F.col("_c")).alias("_below"),
                              "_n")
     # One or two buckets per fold and feature: bounded by the calendar and the feature list.
-    exact = bucketed.join(F.broadcast(targets), ["feature", "_b"]).filter(F.col("seq") < F.col("_fold_seq"))
+    # Equal values, such as a flag's zeros, are counted per month before folds share them.
+    wanted = F.broadcast(targets.select("feature", "_b").distinct())
+    held = bucketed.join(wanted, ["feature", "_b"]).groupBy("feature", "_b", "seq", "value").agg(F.count("*").alias("_c"))
+    exact = held.join(F.broadcast(targets), ["feature", "_b"]).filter(F.col("seq") < F.col("_fold_seq"))
     vals = exact.groupBy(*group, "_b", "value").agg(
-        F.count("*").alias("_c"), F.first("_below").alias("_below"), F.first("_n").alias("_n"))
+        F.sum("_c").alias("_c"), F.first("_below").alias("_below"), F.first("_n").alias("_n"))
     by_value = Window.partitionBy(*group, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding,
                                                                             Window.currentRow)
     vals = vals.withColumn("_last", F.col("_below") + F.sum("_c").over(by_value) - 1)
@@ -263,8 +267,7 @@ def importances_frame(spark: SparkSession, model, features: list[str], extra: di
 
 
 def rank_scores(scored: DataFrame) -> DataFrame:
-    w = Window.partitionBy("year", "month").orderBy(F.col("score").desc(), "instrument_id")
-    return scored.withColumn("rank", F.row_number().over(w))
+    return rank_by_score(scored, ["year", "month"], "instrument_id").drop("group_rows")
 
 
 def walk_forward(labelled: DataFrame, features: list[str], out_dir: str, min_train: int = 36,
@@ -324,12 +327,10 @@ def predict_live(labelled: DataFrame, live: DataFrame, features: list[str], top_
     stats = stats_of(fill_and_scale(unpivot(data, [], features), []).collect())
     model, scored = fit_and_score(data, live, features, stats, **forest)
     scored = materialize(scored)
-    w = Window.orderBy(F.col("score").desc(), "instrument_id")  # the live month: one row per stock
-    n = scored.count()
-    ranked = scored.withColumn("rank", F.row_number().over(w))
+    ranked = rank_by_score(scored, ["year", "month"], "instrument_id")  # all rows are of the live month
     picks = ranked.select("instrument_id", "year", "month", "company_name", "score", "rank",
                           (F.col("rank") <= top_n).alias("in_top_20"),
-                          (F.col("rank") <= max(1, n // 10)).alias("in_top_decile"))
+                          (F.col("rank") <= F.greatest(F.lit(1), F.floor(F.col("group_rows") / 10))).alias("in_top_decile"))
     audit = ranked.select(  # ``fit_and_score`` has scaled the features already
         "instrument_id", "year", "month", "company_name", "score", (F.col("score") >= 0.5).cast("int")
         .alias("predicted_outperform"), "rank", *features)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fjordlens.functions.columns import epoch_millis_to_utc_date
 from fjordlens.operators.latest import latest_row
+from fjordlens.operators.ranking import rank_by_score
 from fjordlens.sources import payloads as P
 
 PORTFOLIOS = ["top_n", "top_30", "top_decile"]
@@ -28,14 +29,11 @@ def rank_picks(scored: DataFrame, n: int = 20) -> DataFrame:
 
     The top decile is ``rank <= max(1, floor(m / 10))``.
     """
-    w = Window.partitionBy("year", "month").orderBy(F.col("score").desc(), F.col("instrument_id"))
-    m = F.count(F.lit(1)).over(Window.partitionBy("year", "month"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).withColumn("_m", m)
-    return (ranked
+    return (rank_by_score(scored, ["year", "month"], "instrument_id")
             .withColumn("top_n", F.col("rank") <= n)
             .withColumn("top_30", F.col("rank") <= 30)
-            .withColumn("top_decile", F.col("rank") <= F.greatest(F.lit(1), F.floor(F.col("_m") / 10)))
-            .drop("_m"))
+            .withColumn("top_decile", F.col("rank") <= F.greatest(F.lit(1), F.floor(F.col("group_rows") / 10)))
+            .drop("group_rows"))
 
 
 def index_monthly_returns(raw: DataFrame) -> DataFrame:

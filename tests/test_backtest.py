@@ -49,7 +49,7 @@ def labelled(spark, flip_month=None):
 
 
 def test_forests_find_a_planted_signal_and_ignore_their_own_test_rows(spark, tmp_path):
-    small = dict(numTrees=1, maxDepth=3, featureSubsetStrategy="all")  # one tree draws no random rows
+    small = dict(numTrees=1, maxDepth=3, featureSubsetStrategy="all", bootstrap=False)  # nothing random
     outputs = [model.walk_forward(labelled(spark, flip), ["a", "b"], f"{tmp_path}/{flip}", min_train=5, **small) for flip in (None, 7)]
     metrics = [{r.test_month: r.auc for r in spark.read.parquet(out["fold_metrics"]).collect()} for out in outputs]
     assert set(metrics[0]) == {6, 7, 8} and min(metrics[0].values()) > 0.9 and metrics[1][7] < 0.1
