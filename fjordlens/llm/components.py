@@ -29,17 +29,24 @@ def connected_components(links: DataFrame) -> DataFrame:
             return stars.select("node", F.col("to").alias("component")).union(
                 stars.select("to", "to").distinct())
         both = stars.union(stars.select("to", "node"))
-        larger = _point_at_smallest(both).where("node > to")
-        closer = materialize(_point_at_smallest(larger, keep_node=True).where("node > to").distinct())
-        release(stars)
+        smallest = _smallest(both)
+        larger = materialize(_repoint(both, smallest).where("node > to").distinct())
+        release(stars, smallest)
+        smallest = _smallest(larger)
+        closer = materialize(_repoint(larger, smallest).union(smallest).where("node > to").distinct())
+        release(larger, smallest)
         stars, before = closer, count
 
 
-def _point_at_smallest(links: DataFrame, keep_node: bool = False) -> DataFrame:
+def _smallest(links: DataFrame) -> DataFrame:
+    """The smallest of each node and its neighbours, stored so that a join with it can split a node of many links."""
+    return materialize(links.groupBy("node").agg(F.least("node", F.min("to")).alias("to")))
+
+
+def _repoint(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """Replace each link (node, neighbour) by (neighbour, smallest of node and its neighbours)."""
-    smallest = links.groupBy("node").agg(F.least("node", F.min("to")).alias("smallest"))
-    moved = links.join(smallest, "node").select(F.col("to").alias("node"), F.col("smallest").alias("to"))
-    return moved.union(smallest) if keep_node else moved
+    return links.join(smallest.withColumnRenamed("to", "smallest"), "node").select(
+        F.col("to").alias("node"), F.col("smallest").alias("to"))
 
 
 def _fingerprint(links: DataFrame) -> tuple:
