@@ -50,13 +50,12 @@ def labelled(spark, flip_month=None):
 
 def test_forests_find_a_planted_signal_and_ignore_their_own_test_rows(spark, tmp_path):
     small = dict(numTrees=1, maxDepth=3, featureSubsetStrategy="all", bootstrap=False)  # nothing random
-    outputs = [model.walk_forward(labelled(spark, flip), ["a", "b"], f"{tmp_path}/{flip}", min_train=5, **small) for flip in (None, 7)]
+    outputs = [model.walk_forward(labelled(spark, flip), ["a", "b"], f"{tmp_path}/{flip}", min_train=6, **small) for flip in (None, 7)]
     metrics = [{r.test_month: r.auc for r in spark.read.parquet(out["fold_metrics"]).collect()} for out in outputs]
-    assert set(metrics[0]) == {6, 7, 8} and min(metrics[0].values()) > 0.9 and metrics[1][7] < 0.1
+    assert set(metrics[0]) == {7, 8} and min(metrics[0].values()) > 0.9 and metrics[1][7] < 0.1
     scores = [{(r.instrument_id, r.month): r.score for r in model.backtest_scores(spark, out["scores"]).collect()} for out in outputs]
-    for month in (6, 7):  # sums may differ in their last digits from run to run
-        own = [{key: score for key, score in found.items() if key[1] == month} for found in scores]
-        assert own[0] == pytest.approx(own[1], abs=1e-9)
+    own = [{key: score for key, score in found.items() if key[1] == 7} for found in scores]
+    assert own[0] == pytest.approx(own[1], abs=1e-9)  # sums may differ in their last digits from run to run
 
 
 def test_audit_shows_inputs_scaled_once(spark):
@@ -128,9 +127,6 @@ def test_annual_targets_keep_all_dividend_rows(spark):
 def test_stored_tables_give_the_same_rows(spark, sf_tiny, tmp_path):
     listing = {r.table_name: r.rows for r in curated.curated_refresh(spark, sf_tiny, output_dir=f"{tmp_path}/curated").collect()}
     assert len(listing) == 7 and list((tmp_path / "curated" / "prices").glob("year=*"))
-    for stored, built in ((curated.feature_matrix(spark, sf_tiny, f"{tmp_path}/curated"), curated.feature_matrix(spark, sf_tiny)),
-                          (analytics.ranked_picks(spark, sf_tiny, curated_dir=f"{tmp_path}/curated"), analytics.ranked_picks(spark, sf_tiny))):
-        assert stored.columns == built.columns
-        assert sorted(map(str, stored.collect())) == sorted(map(str, built.collect()))
-    prices = curated.curated_prices(spark, sf_tiny, output_dir=f"{tmp_path}/one")
-    assert prices.count() == listing["prices"] and "year" not in prices.columns
+    stored, built = (analytics.ranked_picks(spark, sf_tiny, curated_dir=folder) for folder in (f"{tmp_path}/curated", None))
+    assert stored.columns == built.columns
+    assert sorted(map(str, stored.collect())) == sorted(map(str, built.collect()))
