@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjordlens.plans import targets
+from fjordlens.plans import features, point_in_time, targets
 from fjordlens.plans.pipeline import Curated, write_table
 from fjordlens.session import new_run_dir
 
@@ -148,6 +148,20 @@ def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.technical_indicators(Curated.open(spark, data_dir).prices)
 
 
+def company_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-04-10") -> DataFrame:
+    """What was known about every company on the day ``as_of``: price, annual report and holdings."""
+    c = Curated.open(spark, data_dir)
+    return point_in_time.company_as_of(F.lit(as_of).cast("date"), c.prices, c.fundamentals, c.report_dates, c.insider_trades,
+                                       c.buyback_events, [row["column_name"] for row in c.store.kpi_catalog])
+
+
+def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose figures or dividend come from a report that wasn't published yet."""
+    c = Curated.open(spark, data_dir)
+    used = features.fundamentals_asof_monthly(c.monthly_targets, c.fundamentals, c.publication_dates, [])
+    return point_in_time.lookahead_audit(used, c.dividend_asof, c.month_ends, c.publication_dates, c.report_dates)
+
+
 def curated_refresh(spark: SparkSession, data_dir: str, instruments: list[int] | None = None,
                     output_dir: str | None = None) -> DataFrame:
     """Rebuild all seven curated tables from the stored responses into a new folder.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fjordlens.operators.materialize import materialize, release
 from fjordlens.operators.merge import upsert
-from fjordlens.plans import ingest, inventory, quality
+from fjordlens.plans import ingest, inventory, quality, revisions
 from fjordlens.plans.pipeline import Curated
 from fjordlens.session import new_run_dir, path_exists
 from fjordlens.sources.tables import Store
@@ -39,6 +39,67 @@ def ingest_landed_envelopes(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.parquet(f"{out}/raw").select(*ingest.KEPT_COLUMNS)
 
 
+def _added(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """What earlier merges wrote under a name; no rows before the first."""
+    if path_exists(spark, f"{folder}/{name}"):
+        return spark.read.schema(schema).parquet(f"{folder}/{name}")
+    return spark.createDataFrame([], schema)
+
+
+OUTCOMES = ("file_path string, outcome string, endpoint_name string, instrument_id int, fetch_timestamp timestamp, payload string")
+ADDED_ROWS = ("source_file string, endpoint_name string, instrument_id int, kpi_name string, fetch_timestamp timestamp, "
+              "success boolean, error_message string, raw_data string")
+CONFIRMED = "id long, source_file string, last_fetch timestamp"
+
+
+def update_response_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge landed envelopes into the stored responses; returns what became of each landed file.
+
+    Changed payloads and all failures are appended under ``<output_dir>/added`` and invalid files under ``quarantine``.
+    A payload that was stored already only gives its stored row a newer date (``confirmed``).  ``outcomes`` remembers every
+    file, so another run over the same files changes nothing.  ``updated_responses`` reads the result.
+    """
+    out = output_dir or new_run_dir(spark, "response-store")
+    s = Store(spark, data_dir)
+    before = _added(spark, out, "outcomes", OUTCOMES)
+    landed = s.landed.join(before.select("file_path"), "file_path", "left_anti")
+    parsed = materialize(ingest.parse_envelopes(landed))
+    if parsed.head(1):
+        feeds = parsed.filter("reason is null").select(*[F.col(c).alias(f"_{c}") for c in ingest.FEED]).distinct()
+        same_feed = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ingest.FEED]
+        stored = (s.raw.filter(F.col("success")).select("id", *ingest.FEED, "fetch_timestamp", "raw_data")
+                  .join(feeds, same_feed, "left_semi")
+                  .select("id", F.lit(None).cast("string").alias("source_file"), *ingest.FEED, "fetch_timestamp",
+                          ingest.payload_hash(F.col("raw_data")).alias("payload")))
+        merged = before.filter(F.col("outcome").isin("appended", "unchanged")).select(
+            F.lit(None).cast("long").alias("id"), F.when(F.col("outcome") == "appended", F.col("file_path")).alias("source_file"),
+            *ingest.FEED, "fetch_timestamp", "payload")
+        outcomes, confirmed = map(materialize, ingest.merge_outcomes(parsed, stored.unionByName(merged)))
+        new = outcomes.filter(F.col("outcome").isin("appended", "failure")).select("file_path")
+        (parsed.dropDuplicates(["file_path"]).join(new, "file_path", "left_semi").withColumnRenamed("file_path", "source_file")
+         .select(*ingest.KEPT_COLUMNS).write.mode("append").parquet(f"{out}/added"))
+        ingest.quarantine(parsed).write.mode("append").parquet(f"{out}/quarantine")
+        confirmed.write.mode("append").parquet(f"{out}/confirmed")
+        outcomes.write.mode("append").parquet(f"{out}/outcomes")  # last, so that a run cut short is done again
+        release(outcomes, confirmed)
+    release(parsed)
+    found = _added(spark, out, "outcomes", OUTCOMES)
+    return s.landed.select("file_path").join(found, "file_path").select(
+        "file_path", "outcome", "endpoint_name", "instrument_id", "fetch_timestamp")
+
+
+def updated_responses(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """The stored responses with all that ``update_response_store`` added; unchanged payloads carry their newest fetch."""
+    old = Store(spark, data_dir).raw.drop("endpoint_path", "request_params").withColumn("source_file", F.lit(None).cast("string"))
+    added = _added(spark, store_dir, "added", ADDED_ROWS).dropDuplicates(["source_file"]).withColumn("id", F.lit(None).cast("long"))
+    newest = (_added(spark, store_dir, "confirmed", CONFIRMED).groupBy("id", "source_file").agg(F.max("last_fetch").alias("last_fetch"))
+              .withColumnsRenamed({"id": "_id", "source_file": "_file"}))
+    same_row = F.col("id").eqNullSafe(F.col("_id")) & F.col("source_file").eqNullSafe(F.col("_file"))
+    rows = old.unionByName(added)
+    return rows.join(newest, same_row, "left").withColumn(
+        "fetch_timestamp", F.greatest("fetch_timestamp", "last_fetch")).select(*rows.columns)
+
+
 def daily_unique_responses(spark: SparkSession, data_dir: str, keep: str = "first") -> DataFrame:
     return ingest.daily_unique(Store(spark, data_dir).raw, keep)
 
@@ -47,6 +108,11 @@ def payload_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.payload_versions(Store(spark, data_dir).raw)
 
 
+def refetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing prices and KPI values that a later fetch delivered differently."""
+    return revisions.refetch_revisions(Store(spark, data_dir).raw)
+
+
 def merge_kpi_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_kpi_chunks(Store(spark, data_dir).raw)
 
