@@ -14,7 +14,7 @@ the rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjordlens.operators.materialize import materialize, release
@@ -62,7 +62,9 @@ def schedule(targets: DataFrame, block_tokens: int, tasks: int) -> DataFrame:
     slots = shares.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
     spark = targets.sparkSession
     # Points are grouped by thousandths, and so are shares, to join on a key instead of testing every share.
-    cell = lambda point: F.least(F.floor(point * 1024), F.lit(1023)).cast("int")
+    def cell(point: Column) -> Column:
+        return F.least(F.floor(point * 1024), F.lit(1023)).cast("int")
+
     points = (spark.range(0, slots, numPartitions=max(1, min(tasks, slots // 10_000)))
               .withColumn("point", ((F.col("id") * F.lit(GOLDEN).cast("decimal(18,17)")) % 1).cast("double"))
               .withColumn("cell", cell(F.col("point"))))

@@ -79,8 +79,10 @@ def top_k(queries: DataFrame, documents: DataFrame, k: int = 5) -> DataFrame:
     asked, held = _packed(queries, QUERIES), _packed(documents, SHARD)
     asked, held = materialize(asked), materialize(held)
     groups, shards = ([row["part"] for row in packed.select("part").distinct().collect()] for packed in (asked, held))
-    spread = lambda packed, others, name: packed.withColumn(
-        name, F.explode(F.lit(others).cast("array<int>")))
+
+    def spread(packed: DataFrame, others: list[int], name: str) -> DataFrame:
+        return packed.withColumn(name, F.explode(F.lit(others).cast("array<int>")))
+
     pairs = (spread(asked, shards, "shard").select(F.col("part").alias("group"), "shard", F.lit(True).alias("asks"), "ids", "vectors", "width")
              .union(spread(held, groups, "group").select("group", F.col("part").alias("shard"), F.lit(False).alias("asks"), "ids", "vectors", "width")))
 
