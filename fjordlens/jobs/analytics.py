@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,20 +13,22 @@ from fjordlens.plans import model as M
 from fjordlens.plans import portfolio as PF
 from fjordlens.plans.pipeline import Curated
 from fjordlens.operators.materialize import materialize
-from fjordlens.session import new_run_dir
+from fjordlens.session import new_run_dir, path_exists
 
 CAPITAL = 100000.0
 RATE = 0.0015
 
 
 class Backtest:
-    """The labelled rows, their folds and the stand-in ranking of one data folder.
+    """The labelled rows, their folds and the ranking of one data folder.
 
+    Stocks are ranked by ``scores`` (of each instrument and month) or, without them, by the stand-in score.
     With ``curated_dir``, the curated tables stored there are read instead of being built.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, min_train: int = 36, min_test: int = 5, n: int = 20,
-                 curated_dir: str | None = None):
+                 curated_dir: str | None = None, scores: DataFrame | None = None):
+        self.scores = scores
         self.c = Curated.open(spark, data_dir, stored_dir=curated_dir)
         self.spark = spark
         self.labels = self.c.labels
@@ -43,7 +47,12 @@ class Backtest:
 
     def picks(self) -> DataFrame:
         if self._picks is None:
-            scored = self.test_rows().withColumn("score", PF.standin_score())
+            scored = self.test_rows()
+            if self.scores is None:
+                scored = scored.withColumn("score", PF.standin_score())
+            else:
+                keys = ["instrument_id", "year", "month"]
+                scored = scored.join(self.scores.select(*keys, "score"), keys)
             self._picks = materialize(PF.rank_picks(scored, self.n))
         return self._picks
 
@@ -160,21 +169,48 @@ def importance_stability(spark: SparkSession, data_dir: str, output_dir: str | N
     return M.importance_stability(spark.read.parquet(paths["importances"]))
 
 
-def predict_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the live month; append a prediction_runs row and write the top 30 features."""
+def _live_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Train on all labelled rows, rank the live month and store the run; returns its picks and its top features.
+
+    A run adds its rows to ``picks``, ``top_features`` and ``prediction_runs`` under ``output_dir``, all with its
+    ``run_at``, and leaves those of earlier runs as they are.
+    """
     b = Backtest(spark, data_dir)
-    live = b.c.live()
-    picks, imp, _ = M.predict_live(b.c.labelled, live, b.features)
+    picks, importances, _ = M.predict_live(b.c.labelled, b.c.live(), b.features)
     out = output_dir or new_run_dir(spark, "live")
-    picks.write.mode("errorifexists").parquet(f"{out}/picks")
-    saved = spark.read.parquet(f"{out}/picks")
-    run = saved.agg(F.current_timestamp().alias("run_at"), F.max("year").alias("year"),
-                    F.max_by("month", "year").alias("month")).filter(F.col("year").isNotNull())
-    b.c.store.prediction_runs.select("run_at", "year", "month").unionByName(run).write.mode(
-        "errorifexists").parquet(f"{out}/prediction_runs")
-    top = imp.orderBy(F.col("importance").desc(), "feature").limit(30)  # the report's top-30 list
-    top.write.mode("errorifexists").parquet(f"{out}/top_features")
-    return saved
+    now = spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]
+    run_at = F.timestamp_micros(F.lit(now)).alias("run_at")
+    picks.select(run_at, "*").write.mode("append").parquet(f"{out}/picks")
+    saved = spark.read.parquet(f"{out}/picks").filter(F.col("run_at") == run_at)
+    month = saved.select("run_at", "year", "month").distinct()  # one row, or none without live stocks
+    top = month.crossJoin(F.broadcast(M.top_importances(importances)))
+    top.write.mode("append").parquet(f"{out}/top_features")
+    month.write.mode("append").parquet(f"{out}/prediction_runs")
+    return saved.drop("run_at"), spark.read.parquet(f"{out}/top_features").filter(F.col("run_at") == run_at)
+
+
+def predict_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the live month; the run is logged in ``output_dir``, where ``new_data_trigger`` can find it."""
+    return _live_run(spark, data_dir, output_dir)[0]
+
+
+def live_top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The 30 most important features of a new live prediction run."""
+    return _live_run(spark, data_dir, output_dir)[1]
+
+
+def live_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, excess and hit rate of the picks of every month that was predicted live."""
+    b = Backtest(spark, data_dir)
+    returns = b.labels.select("instrument_id", "year", "month", "next_month_return", "next_month_excess_return",
+                              "market_median_monthly_return")
+    return PF.live_track_record(b.c.store.prediction_runs, walk_forward_backtest(spark, data_dir), returns)
+
+
+def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare classifiers on later months; the chosen one is saved under ``output_dir``."""
+    b = Backtest(spark, data_dir)
+    return M.select_model(b.c.labelled, b.features, output_dir or new_run_dir(spark, "model"))
 
 
 def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,41 +333,37 @@ def reconcile_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_backtest_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per-fold, per-year, summary and live-pick datasets, one folder each, partitioned by year.
+    """Reports on the walk-forward forests and the live ranking, one folder per kind of sheet, partitioned by year.
 
-    Uses the stand-in ranking so the reports are reproducible; returns one
-    row per written dataset.
+    Returns one row per written sheet: ``folds`` (metrics), ``picks``, ``yearly``, ``summary`` and ``live``.
     """
-    b = Backtest(spark, data_dir)
     out = output_dir or new_run_dir(spark, "reports")
-    yearly = b.yearly()
+    paths = backtest_outputs(spark, data_dir)
+    b = Backtest(spark, data_dir, scores=spark.read.parquet(paths["scores"]))
+    yearly = materialize(b.yearly())
     sheets = {
-        "folds": (fold_class_metrics(spark, data_dir).withColumnRenamed("test_year", "year"), "year"),
+        "folds": (spark.read.parquet(paths["fold_metrics"]).withColumnRenamed("test_year", "year"), "year"),
         "picks": (b.picks(), "year"),
         "yearly": (yearly, "year"),
         "summary": (PF.backtest_summary(yearly, PF.cumulative_growth(yearly)), None),
-        "live": (b.c.live().withColumn("score", PF.standin_score()), "year"),
+        "live": (predict_live(spark, data_dir), "year"),
     }
-    rows = []
     for name, (df, part) in sheets.items():
         w = df.write.mode("errorifexists")
-        if part:
-            w = w.partitionBy(part)
-        w.parquet(f"{out}/{name}")
-        rows.append((name, f"{out}/{name}"))
-    listing = spark.createDataFrame(rows, "sheet string, path string")
-    counts = [spark.read.parquet(p).select(F.lit(n).alias("sheet")) for n, p in rows]
-    total = counts[0]
-    for c in counts[1:]:
-        total = total.unionByName(c)
-    return listing.join(total.groupBy("sheet").agg(F.count("*").alias("rows")), "sheet", "left")
-
-
-def new_data_trigger(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    """Whether a new live prediction is due, and why."""
+        (w.partitionBy(part) if part else w).parquet(f"{out}/{name}")
+    written = [spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("sheet"), F.lit(f"{out}/{name}").alias("path"),
+                                                       F.count("*").alias("rows")) for name in sheets]
+    return reduce(DataFrame.unionByName, written)
+
+
+def new_data_trigger(spark: SparkSession, data_dir: str, force: bool = False, live_dir: str | None = None) -> DataFrame:
+    """Whether a new live prediction is due, and why.  ``live_dir`` adds the runs that ``predict_live`` logged there."""
     from fjordlens.streaming.rescore import new_data_reason
     c = Curated.open(spark, data_dir, reuse=False)
-    return new_data_reason(c.insider_trades, c.report_dates, c.store.prediction_runs, force)
+    runs = c.store.prediction_runs.select("run_at")
+    if live_dir and path_exists(spark, f"{live_dir}/prediction_runs"):
+        runs = runs.unionByName(spark.read.parquet(f"{live_dir}/prediction_runs").select("run_at"))
+    return new_data_reason(c.insider_trades, c.report_dates, runs, force)
 
 
 def rescore_live(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordlens.plans import features, point_in_time, targets
-from fjordlens.plans.pipeline import Curated, write_table
+from fjordlens.operators.merge import count_changes
+from fjordlens.plans.pipeline import TABLES, Curated, write_table
 from fjordlens.session import new_run_dir
+from fjordlens.sources.tables import Store
 
 
 def _written(spark: SparkSession, data_dir: str, output_dir: str | None) -> Curated:
@@ -177,3 +181,24 @@ def curated_refresh(spark: SparkSession, data_dir: str, instruments: list[int] |
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, since: str = "2024-07-01T00:00:00Z", stored_dir: str | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Bring stored curated tables up to date with the responses fetched from ``since`` on, and count what changed.
+
+    ``stored_dir`` holds the seven tables built from the earlier responses; without it they are built first.  The updated
+    tables go to ``output_dir``.  Returns the inserted, updated, removed and unchanged rows of each table.
+    """
+    moment = F.lit(since).cast("timestamp")
+    current = Curated.open(spark, data_dir)
+    if stored_dir is None:
+        stored_dir = new_run_dir(spark, "curated")
+        earlier = Store(spark, data_dir, raw=current.raw.filter(F.col("fetch_timestamp") < moment))
+        Curated(earlier, tables_dir=stored_dir).tables()
+    stored = Curated.open(spark, data_dir, stored_dir=stored_dir)
+    fresh = current.refresh(stored, moment, output_dir or new_run_dir(spark, "curated"))
+    before, after = stored.tables(), fresh.tables()
+    changes = [count_changes(before[name], after[name], keys, ignore=("fetch_date",)).select(F.lit(name).alias("table_name"), "*")
+               for name, keys in TABLES.items()]
+    return reduce(DataFrame.unionByName, changes)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import Classifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -338,6 +338,66 @@ def predict_live(labelled: DataFrame, live: DataFrame, features: list[str], top_
     return picks, imp, audit
 
 
+def top_importances(importances: DataFrame, k: int = 30) -> DataFrame:
+    """The ``k`` most important features of one model with their ``rank`` (ties: feature name)."""
+    order = Window.orderBy(F.desc("importance"), "feature")  # one row per feature
+    return (importances.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("rank", "feature", "importance"))
+
+
+BOOSTED = dict(maxIter=50, maxDepth=4, minInstancesPerNode=10, seed=42)
+
+
+def candidates() -> dict[str, Classifier]:
+    """Untrained classifiers that ``select_model`` compares."""
+    forests = {f"forest_{depth}": forest_classifier(maxDepth=depth) for depth in (4, 8, 12)}
+    return {**forests, "boosted_trees": GBTClassifier(featuresCol="features", labelCol="label", **BOOSTED),
+            "logistic": LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)}
+
+
+def select_model(labelled: DataFrame, features: list[str], out_dir: str, models: dict[str, Classifier] | None = None,
+                 months: int = 12, parallel: int = 4) -> DataFrame:
+    """Choose the classifier that ranks later months best, and test it on months after those.
+
+    The last ``months`` observed months test the chosen model, the ones before them choose it, and all earlier ones
+    train.  Inputs are filled and scaled by training rows only.  The chosen model is trained again on all months before
+    the test and saved under ``out_dir`` as ``model``, with its ``inputs`` (fill value, mean and scale of each feature).
+    One row per candidate; none if no month is left for training.
+    """
+    spark, models = labelled.sparkSession, models or candidates()
+    schema = ("model string, validation_rows bigint, test_rows bigint, validation_auc double, chosen boolean, test_auc double")
+    data = materialize(label(with_seq(labelled)))
+    last = data.agg(F.max("seq")).first()[0] or 0
+    if last <= 2 * months:
+        return spark.createDataFrame([], schema)
+    seq, validation, test = F.col("seq"), last - 2 * months, last - months
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+
+    def prepared(until: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Scales learned up to a month, the rows up to it, and those of the next ``months``."""
+        inputs = materialize(fill_and_scale(unpivot(data.filter(seq <= until), [], features), []))
+        scaled = assembler.transform(apply_scaling(data.filter(seq <= until + months), stats_of(inputs.collect()), features))
+        scaled = materialize(scaled.select("seq", "label", "features"))
+        return inputs, scaled.filter(seq <= until), scaled.filter(seq > until)
+
+    def auc(model, rows: DataFrame) -> float:
+        scored = model.transform(rows).select(F.lit(1).alias("part"), "label", vector_to_array("probability")[1].alias("score"))
+        return classification_metrics(scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")), ["part"]).first()["auc"]
+
+    _, train, later = prepared(validation)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        scores = dict(zip(models, pool.map(lambda model: auc(model.fit(train), later), models.values())))
+    chosen = min(scores, key=lambda name: (-scores[name], name))
+    inputs, train, latest = prepared(test)
+    final = models[chosen].fit(train)
+    final.write().save(f"{out_dir}/model")
+    inputs.write.mode("errorifexists").parquet(f"{out_dir}/inputs")
+    sizes = later.count(), latest.count()
+    test_auc = auc(final, latest)
+    return spark.createDataFrame([(name, *sizes, score, name == chosen, test_auc if name == chosen else None)
+                                  for name, score in scores.items()], schema)
+
+
 def feature_profile(labelled: DataFrame, features: list[str]) -> DataFrame:
     """Per feature of the training set: count, mean, deviation, quartiles, extremes, missing share, fill value."""
     long = unpivot(labelled, [], features)

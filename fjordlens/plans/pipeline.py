@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordlens.plans import events, features, holdings, prices, reference_data, targets
@@ -18,7 +18,16 @@ from fjordlens.operators.materialize import materialize
 from fjordlens.sources.tables import Store
 
 
-TABLES = ("fundamentals", "prices", "annual_targets", "pre_report", "holdings", "monthly_targets", "monthly_price")
+# The curated tables and what identifies a row of each.
+TABLES = {
+    "fundamentals": ["instrument_id", "year", "period"],
+    "prices": ["instrument_id", "date"],
+    "annual_targets": ["instrument_id", "year"],
+    "pre_report": ["instrument_id", "report_year", "report_period"],
+    "holdings": ["instrument_id", "year"],
+    "monthly_targets": ["instrument_id", "year", "month"],
+    "monthly_price": ["instrument_id", "year", "month"],
+}
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -59,6 +68,17 @@ class Curated:
              reuse: bool = True, tables_dir: str | None = None, stored_dir: str | None = None) -> "Curated":
         return cls(Store(spark, data_dir), instruments, reuse, tables_dir, stored_dir)
 
+    def refresh(self, stored: "Curated", since: Column, folder: str) -> "Curated":
+        """These tables brought up to date from ``stored``, which was built from the responses before ``since``.
+
+        Only newer price responses are parsed and merged into the stored prices; what follows from several tables is
+        built again, because one new price can move a whole market's median.
+        """
+        fresh = Curated(self.store, tables_dir=folder)
+        new = self.raw.filter(F.col("fetch_timestamp") >= since)
+        fresh.__dict__["prices"] = write_table(prices.refreshed_prices(stored.prices, new), folder, "prices")
+        return fresh
+
     def _keep(self, df: DataFrame, name: str | None = None) -> DataFrame:
         if name and self.tables_dir:
             return write_table(df, self.tables_dir, name)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fjordlens.functions.columns import epoch_millis_to_utc_date
 from fjordlens.operators.latest import latest_row
+from fjordlens.operators.materialize import materialize
 from fjordlens.operators.ranking import rank_by_score
 from fjordlens.sources import payloads as P
 
@@ -274,6 +275,31 @@ def reconcile_monthly(curve: DataFrame, monthly: DataFrame, capital: float = 100
         "year", "month", "net", "gross", "gap", "largest")
 
 
+def live_track_record(runs: DataFrame, ranked: DataFrame, returns: DataFrame, n: int = 20) -> DataFrame:
+    """How the ``n`` best-ranked stocks of every predicted month turned out.
+
+    ``runs`` has one row per live prediction, ``ranked`` the backtest's ranks and ``returns`` each stock's next-month
+    return, its excess and the market median.  ``kept_picks`` counts picks that were also picks in the predicted month before.
+    Months that the backtest doesn't rank have no picks and no figures.
+    """
+    order = Window.orderBy("year", "month")  # one row per month
+    months = (runs.groupBy("year", "month").agg(F.count("*").alias("runs"), F.max("run_at").alias("last_run"))
+              .withColumn("seq", F.row_number().over(order)))
+    keys = ["instrument_id", "year", "month"]
+    picks = materialize(ranked.filter(F.col("rank") <= n).select(*keys).join(returns, keys)
+                        .join(F.broadcast(months.select("year", "month", "seq")), ["year", "month"]))
+    before = picks.select("instrument_id", (F.col("seq") + 1).alias("seq"), F.lit(1).alias("kept"))
+    excess = F.col("next_month_excess_return")
+    figures = picks.join(before, ["instrument_id", "seq"], "left").groupBy("seq").agg(
+        F.count("*").alias("n_picks"), F.count("kept").alias("kept"), F.avg(F.col("next_month_return").cast("double")).alias("pick_return"),
+        F.avg(excess.cast("double")).alias("excess_return"), F.avg((excess > 0).cast("double")).alias("hit_rate"),
+        F.max("market_median_monthly_return").alias("median_return"))
+    rows = months.join(figures, "seq", "left").withColumn("n_picks", F.coalesce("n_picks", F.lit(0)))
+    both = (F.col("n_picks") > 0) & (F.lag("n_picks").over(order) > 0)
+    return rows.select("year", "month", "runs", "last_run", "n_picks", F.when(both, F.col("kept")).alias("kept_picks"),
+                       "pick_return", "excess_return", "hit_rate", "median_return")
+
+
 def yearly_fold_metrics(metrics: DataFrame, folds: DataFrame) -> DataFrame:
     """Per test year: tested months, unweighted mean metrics and truncated mean train, test and decile sizes."""
     j = metrics.join(folds.select("test_year", "test_month", "train_rows", "test_rows"), ["test_year", "test_month"])

@@ -10,25 +10,38 @@ from fjordlens.operators.latest import latest_row
 from fjordlens.sources import payloads as P
 
 
-def curated_prices(raw: DataFrame) -> DataFrame:
-    """Newest fetched OHLCV per (instrument, date) with the daily return.
+BAR = ["instrument_id", "date", "open", "high", "low", "close", "volume"]
+
+
+def newest_bars(raw: DataFrame) -> DataFrame:
+    """Newest fetched OHLCV per (instrument, date) with its ``fetch_date``.
 
     Overlapping snapshots are reconciled with an aggregate (newest fetch,
     then greater id, wins), so dates found only in older snapshots survive.
-    ``daily_return`` is the fractional change from the previous row, NULL
-    unless the previous close is positive.
     """
-    bars = P.price_elements(raw)
-    newest = latest_row(
-        bars.select("instrument_id", "date", "open", "high", "low", "close", "volume",
-                    "fetch_timestamp", "id", "pos"),
-        ["instrument_id", "date"], ["fetch_timestamp", "id", "pos"])
-    w = Window.partitionBy("instrument_id").orderBy("date")
-    prev = F.lag("close").over(w)
+    bars = P.price_elements(raw).select(*BAR, "fetch_timestamp", "id", "pos")
+    newest = latest_row(bars, ["instrument_id", "date"], ["fetch_timestamp", "id", "pos"])
+    return newest.select(*BAR, F.col("fetch_timestamp").alias("fetch_date"))
+
+
+def with_daily_return(bars: DataFrame) -> DataFrame:
+    """Add the fractional change from the previous row, NULL unless the previous close is positive."""
+    prev = F.lag("close").over(Window.partitionBy("instrument_id").orderBy("date"))
     ret = F.when((prev > 0) & F.col("close").isNotNull(),
                  dec(F.try_divide(F.col("close") - prev, prev), 10, 6))
-    return newest.select("instrument_id", "date", "open", "high", "low", "close", "volume",
-                         ret.alias("daily_return"), F.col("fetch_timestamp").alias("fetch_date"))
+    return bars.select(*BAR, ret.alias("daily_return"), "fetch_date")
+
+
+def curated_prices(raw: DataFrame) -> DataFrame:
+    """Daily prices with the daily return."""
+    return with_daily_return(newest_bars(raw))
+
+
+def refreshed_prices(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored price table after responses that are all newer than those it was built from."""
+    bars = newest_bars(new)
+    kept = stored.select(*BAR, "fetch_date").join(bars, ["instrument_id", "date"], "left_anti")
+    return with_daily_return(kept.unionByName(bars))
 
 
 def valid_closes(prices: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from fjordlens.jobs import analytics, curated
@@ -69,6 +70,38 @@ def test_audit_shows_inputs_scaled_once(spark):
     assert sorted(r["rank"] for r in picks.collect()) == list(range(1, 61))
 
 
+def test_the_chosen_model_never_sees_the_test_months(spark, tmp_path):
+    """Month 8 tests, month 7 chooses; reversing month 8 changes the test alone."""
+    models = {"b_tree": model.forest_classifier(numTrees=1, maxDepth=3, featureSubsetStrategy="all", bootstrap=False),
+              "a_constant": model.forest_classifier(numTrees=1, maxDepth=0)}
+    plain, flipped = ({r.model: r for r in model.select_model(labelled(spark, flip), ["a", "b"], f"{tmp_path}/{flip}", models, months=1).collect()}
+                      for flip in (None, 8))
+    for name in models:
+        assert plain[name].validation_auc == pytest.approx(flipped[name].validation_auc) and plain[name].chosen == flipped[name].chosen
+    assert plain["b_tree"].chosen and not plain["a_constant"].chosen and plain["a_constant"].test_auc is None
+    assert plain["a_constant"].validation_auc == 0.5 and plain["b_tree"].test_auc > 0.9 > 0.1 > flipped["b_tree"].test_auc
+    assert plain["b_tree"].validation_rows == plain["b_tree"].test_rows == 60
+    assert RandomForestClassificationModel.load(f"{tmp_path}/None/model").numFeatures == 2
+    assert model.select_model(labelled(spark), ["a", "b"], f"{tmp_path}/none", models, months=4).count() == 0
+
+
+def test_top_features_break_ties_by_name(spark):
+    rows = spark.createDataFrame([("c", 0.2), ("b", 0.4), ("a", 0.4), ("d", 0.0)], "feature string, importance double")
+    assert [tuple(r) for r in model.top_importances(rows, 3).orderBy("rank").collect()] == [(1, "a", 0.4), (2, "b", 0.4), (3, "c", 0.2)]
+
+
+def test_track_record_of_predicted_months(spark):
+    runs = spark.createDataFrame([(date(2024, m, d), 2024, m) for m, d in ((1, 5), (1, 9), (3, 5), (4, 5), (5, 5))], "run_at date, year int, month int")
+    ranked = spark.createDataFrame([(i, 2024, m, r) for i, m, r in ((1, 1, 1), (2, 1, 2), (3, 1, 3), (2, 2, 1), (1, 3, 1), (4, 3, 2), (4, 5, 1))],
+                                   "instrument_id int, year int, month int, rank int")
+    returns = ranked.select("instrument_id", "year", "month", F.col("instrument_id").cast("decimal(10,4)").alias("next_month_return"),
+                            (F.col("instrument_id") - 1).cast("decimal(10,4)").alias("next_month_excess_return"),
+                            F.lit(1).cast("decimal(10,4)").alias("market_median_monthly_return"))
+    got = {r.month: tuple(r)[2:3] + tuple(r)[4:] for r in portfolio.live_track_record(runs, ranked, returns, n=2).collect()}
+    assert got == {1: (2, 2, None, 1.5, 0.5, 0.5, 1), 3: (1, 2, 1, 2.5, 1.5, 0.5, 1), 4: (1, 0, None, None, None, None, None),
+                   5: (1, 1, None, 4.0, 3.0, 1.0, 1)}
+
+
 def picks(spark, rows):
     schema = ("instrument_id int, year int, month int, month_end_price decimal(15,4), next_month_return decimal(10,4), "
               "next_month_excess_return decimal(10,4), market_median_monthly_return decimal(10,4), top_n boolean, top_30 boolean, top_decile boolean")

@@ -8,8 +8,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from fjordlens.jobs import store
+from fjordlens.jobs import curated, store
+from fjordlens.operators.merge import count_changes
 from fjordlens.plans import ingest, point_in_time, revisions
+from fjordlens.plans.pipeline import TABLES, Curated
 from fjordlens.streaming.ingest_stream import LANDED_SCHEMA
 from tests.helpers import Responses, prices_payload, ts
 
@@ -83,3 +85,23 @@ def test_a_late_report_leaks_until_it_is_out(spark):
     real = spark.createDataFrame([(1, 2023, 5, date(2024, 4, 10)), (2, 2023, 4, date(2024, 9, 1))], "instrument_id int, year int, period int, report_date date")
     got = {(r.instrument_id, r.month, r.source): r.status for r in point_in_time.lookahead_audit(used, dividends, ends, published, real).collect()}
     assert got == {(1, 4, "fundamentals"): "leak", (1, 5, "fundamentals"): "ok", (1, 4, "dividend"): "leak", (2, 4, "fundamentals"): "unknown"}
+
+
+def test_refreshed_tables_equal_a_full_build(spark, sf_tiny, tmp_path):
+    """Bringing stored tables up to date gives what a build from all responses gives; doing it again changes nothing."""
+    got = {r.table_name: r for r in curated.incremental_refresh(spark, sf_tiny, output_dir=f"{tmp_path}/new").collect()}
+    assert got["prices"].inserted > 0 and got["prices"].unchanged > 0
+    full = Curated.open(spark, sf_tiny).tables()
+    for name, keys in TABLES.items():
+        changes = count_changes(spark.read.parquet(f"{tmp_path}/new/{name}"), full[name], keys).first()
+        assert (changes.inserted, changes.updated, changes.removed) == (0, 0, 0)
+        assert changes.unchanged == got[name].inserted + got[name].updated + got[name].unchanged
+    again = curated.incremental_refresh(spark, sf_tiny, since="2100-01-01T00:00:00Z", stored_dir=f"{tmp_path}/new").collect()
+    assert {(r.inserted, r.updated, r.removed) for r in again} == {(0, 0, 0)}
+
+
+def test_changes_are_counted_by_key(spark):
+    schema = "id int, value string, seen int"
+    old = spark.createDataFrame([(1, "a", 1), (2, None, 1), (3, "c", 1), (4, "d", 1), (None, None, 1)], schema)
+    new = spark.createDataFrame([(1, "a", 2), (2, None, 2), (3, "C", 1), (5, None, 1), (None, None, 2)], schema)
+    assert tuple(count_changes(old, new, ["id"], ignore=("seen",)).first()) == (1, 1, 1, 3)
