@@ -270,6 +270,11 @@ def rank_scores(scored: DataFrame) -> DataFrame:
     return rank_by_score(scored, ["year", "month"], "instrument_id").drop("group_rows")
 
 
+SCORES = ("instrument_id int, year int, month int, score double, predicted_outperform int, next_month_excess_return decimal(10,4), "
+          "label int, test_year int, test_month int")
+IMPORTANCES = "test_year int, test_month int, feature string, importance double"
+
+
 def walk_forward(labelled: DataFrame, features: list[str], out_dir: str, min_train: int = 36,
                  min_test: int = 5, parallel: int = 4, **forest) -> dict[str, str]:
     """Train and score every fold; write scores, fold metrics and importances under ``out_dir``.
@@ -300,6 +305,9 @@ def walk_forward(labelled: DataFrame, features: list[str], out_dir: str, min_tra
             "errorifexists").parquet(f"{out_dir}/importances/fold={key[0]}-{key[1]:02d}")
         return key
 
+    if not plan:  # too few months or stocks: all outputs exist without rows
+        for name, schema in (("scores", SCORES), ("importances", IMPORTANCES)):
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(run, plan))
     scores = spark.read.parquet(f"{out_dir}/scores")

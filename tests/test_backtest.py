@@ -70,6 +70,12 @@ def test_audit_shows_inputs_scaled_once(spark):
     assert sorted(r["rank"] for r in picks.collect()) == list(range(1, 61))
 
 
+def test_a_backtest_without_folds_has_no_rows(spark, tmp_path):
+    outputs = model.walk_forward(labelled(spark), ["a", "b"], str(tmp_path), min_train=8)
+    assert model.backtest_scores(spark, outputs["scores"]).count() == 0
+    assert [spark.read.parquet(outputs[name]).count() for name in ("fold_metrics", "importances")] == [0, 0]
+
+
 def test_the_chosen_model_never_sees_the_test_months(spark, tmp_path):
     """Month 8 tests, month 7 chooses; reversing month 8 changes the test alone."""
     models = {"b_tree": model.forest_classifier(numTrees=1, maxDepth=3, featureSubsetStrategy="all", bootstrap=False),
