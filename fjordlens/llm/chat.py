@@ -7,9 +7,11 @@ System turns stay what they are and have no perspective.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fjordlens.operators.materialize import materialize
+
 SYSTEM = "system"
 PART_TURNS = 256
 
@@ -19,29 +21,40 @@ def _escaped(text: Column) -> Column:
     return F.replace(F.coalesce(text.cast("string"), F.lit("")), F.lit("<|"), F.lit("<||"))
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add ``place``: how many rows of the conversation come before this one by turn, role and text.
+
+    Rows are sorted in ranges that may split a conversation.  A row's place is its place within the range
+    plus the conversation's rows in earlier ranges, so even one very long conversation is spread over tasks.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    rows = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
+                       .withColumn("range", F.shiftright("row", 33)))
+    earlier = Window.partitionBy("id").orderBy("id_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(F.col("conv_id").alias("id"), F.col("range").alias("id_range"))
+              .agg(F.min("row").alias("first"), F.count("*").alias("rows"))
+              .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
+    return (rows.join(starts, F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("range") == F.col("id_range")))
+            .select(*order, (F.col("before") + F.col("row") - F.col("first")).alias("place")))
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Render conversations (``conv_id``, ``turn``, ``role``, ``text``) for each speaker, named by ``role``.
 
     Returns ``conv_id``, ``part``, ``perspective``, ``text`` and ``trained``: the character spans
     (``start``, ``end``) of the text that count for training, each a turn of that speaker with its end marker.
 
-    A long conversation comes in parts of ``part_turns`` turn numbers, each rendered for those who speak in it, so
-    no task holds a whole one.  Exact repeats of a turn count once; different turns with one number follow
-    each other by role and text, and where more than ``part_turns`` share a part they are dealt to several.  A null
-    role is ``unknown``, a null text is empty, a null turn comes first, and rows without ``conv_id`` form one conversation.
+    A long conversation comes in parts of ``part_turns`` consecutive turns, numbered from 0 and each rendered for those
+    who speak in it, so no task holds a whole one.  Exact repeats of a turn count once; different turns with one number
+    follow each other by role and text.  A null role is ``unknown``, a null text is empty, a null turn comes first, and
+    rows without ``conv_id`` form one conversation.
     """
     rows = turns.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                        F.floor(F.coalesce("turn", F.lit(0)) / part_turns).cast("long").alias("stretch")).distinct()
-    sizes = (rows.groupBy("conv_id", "stretch").count().where(F.col("count") > part_turns)
-             .select(F.col("conv_id").alias("long_id"), F.col("stretch").alias("long_stretch"),
-                     F.ceil(F.col("count") / part_turns).alias("slices")))
-    sliced = rows.join(sizes, F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.col("stretch") == F.col("long_stretch")), "left")
-    slice_no = F.coalesce(F.pmod(F.xxhash64("turn", "role", "text"), F.col("slices")), F.lit(0))
-    parts = (sliced.groupBy("conv_id", "stretch", slice_no.alias("slice"))
-             .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
+    parts = (_with_places(rows).groupBy("conv_id", F.floor(F.col("place") / part_turns).alias("part"))
+             .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")))
     speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda role: role != SYSTEM))
-    views = parts.select("conv_id", F.concat_ws(".", "stretch", "slice").alias("part"), "turns", F.explode(speakers).alias("perspective"))
+    views = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("perspective"))
 
     def message(turn: Column) -> Column:
         own = turn["role"] == F.col("perspective")

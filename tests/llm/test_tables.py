@@ -130,3 +130,12 @@ def test_long_conversations_come_in_parts(spark):
     assert sum(len(row.trained) for row in found if row.conv_id == 2) == 50
     assert max(len(parsed(row.text)) for row in found) < 30
     assert chat.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_parts_keep_the_order_of_turns(spark):
+    turns = [(None, "a", "first")] + [(i, "ab"[i % 2], f"t{i}") for i in range(30)] + [(30, "a", f"tie {i}") for i in range(10, 35)]
+    found = chat.rotate_perspectives(spark.createDataFrame([(c, *turn) for c in (1, None) for turn in turns],
+                                                           "conv_id long, turn long, role string, text string"), 10).collect()
+    for conversation in (1, None):
+        own = sorted((row.part, row.text) for row in found if row.conv_id == conversation and row.perspective == "a")
+        assert [text for _, part in own for _, text in parsed(part)] == [text for _, _, text in turns]
