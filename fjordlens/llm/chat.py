@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fjordlens.operators.materialize import materialize
+from fjordlens.operators.materialize import materialize, release
 
 SYSTEM = "system"
 PART_TURNS = 256
@@ -21,8 +21,8 @@ def _escaped(text: Column) -> Column:
     return F.replace(F.coalesce(text.cast("string"), F.lit("")), F.lit("<|"), F.lit("<||"))
 
 
-def _with_places(rows: DataFrame) -> DataFrame:
-    """Add ``place``: how many rows of the conversation come before this one by turn, role and text.
+def _parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Runs of ``part_turns`` turns in the order of turn, role and text, with their speakers and latest system turn.
 
     Rows are sorted in ranges that may split a conversation.  A row's place is its place within the range
     plus the conversation's rows in earlier ranges, so even one very long conversation is spread over tasks.
@@ -34,27 +34,39 @@ def _with_places(rows: DataFrame) -> DataFrame:
     starts = (rows.groupBy(F.col("conv_id").alias("id"), F.col("range").alias("id_range"))
               .agg(F.min("row").alias("first"), F.count("*").alias("rows"))
               .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
-    return (rows.join(starts, F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("range") == F.col("id_range")))
-            .select(*order, (F.col("before") + F.col("row") - F.col("first")).alias("place")))
+    placed = (rows.join(starts, F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("range") == F.col("id_range")))
+              .select("conv_id", "role", F.struct((F.col("before") + F.col("row") - F.col("first")).alias("place"), "role", "text").alias("turn")))
+    is_system = F.col("role") == SYSTEM
+    parts = materialize(placed.groupBy("conv_id", F.floor(F.col("turn.place") / part_turns).alias("part")).agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"), F.max(F.when(is_system, F.col("turn"))).alias("system"),
+        F.collect_set(F.when(~is_system, F.col("role"))).alias("speakers")))
+    release(rows)
+    return parts
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Render conversations (``conv_id``, ``turn``, ``role``, ``text``) for each speaker, named by ``role``.
 
-    Returns ``conv_id``, ``part``, ``perspective``, ``text`` and ``trained``: the character spans
+    Returns ``conv_id``, ``part``, ``perspective``, ``text``, ``repeated`` and ``trained``: the character spans
     (``start``, ``end``) of the text that count for training, each a turn of that speaker with its end marker.
 
-    A long conversation comes in parts of ``part_turns`` consecutive turns, numbered from 0 and each rendered for those
-    who speak in it, so no task holds a whole one.  Exact repeats of a turn count once; different turns with one number
-    follow each other by role and text.  A null role is ``unknown``, a null text is empty, a null turn comes first, and
-    rows without ``conv_id`` form one conversation.
+    A long conversation comes in parts of ``part_turns`` consecutive turns, numbered from 0, so no task holds a whole one.
+    Every part is rendered for all speakers of the conversation and opens with the latest system turn of the parts
+    before it.  Without the first ``repeated`` characters, which hold that turn, a speaker's parts join to the whole dialogue.
+
+    Exact repeats of a turn count once; different turns with one number follow each other by role and text.  A null
+    role is ``unknown``, a null text is empty, a null turn comes first, and rows without ``conv_id`` form one conversation.
     """
     rows = turns.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
-    parts = (_with_places(rows).groupBy("conv_id", F.floor(F.col("place") / part_turns).alias("part"))
-             .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")))
-    speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda role: role != SYSTEM))
-    views = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("perspective"))
+    parts = _parts(rows, part_turns)
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    speakers = parts.select(F.col("conv_id").alias("id"), F.explode("speakers").alias("perspective")).distinct()
+    wanted = (parts.select("conv_id", "part", F.last("system", ignorenulls=True).over(earlier).alias("opening"))
+              .join(speakers, F.col("conv_id").eqNullSafe(F.col("id")))
+              .select("id", F.col("part").alias("id_part"), "opening", "perspective"))
+    views = (parts.join(wanted, F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("part") == F.col("id_part")))
+             .withColumn("turns", F.concat(F.array_compact(F.array("opening")), "turns")))
 
     def message(turn: Column) -> Column:
         own = turn["role"] == F.col("perspective")
@@ -70,7 +82,9 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     rendered = views.withColumn("messages", F.transform("turns", message))
+    first = F.col("messages")[0]
+    repeated = F.when(F.col("opening").isNotNull(), F.length(first["head"]) + F.length(first["body"])).otherwise(0)
     return rendered.select(
         "conv_id", "part", "perspective",
         F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"])), "").alias("text"),
-        F.aggregate("messages", nothing, add_span, lambda state: state["spans"]).alias("trained"))
+        repeated.alias("repeated"), F.aggregate("messages", nothing, add_span, lambda state: state["spans"]).alias("trained"))

@@ -139,3 +139,18 @@ def test_parts_keep_the_order_of_turns(spark):
     for conversation in (1, None):
         own = sorted((row.part, row.text) for row in found if row.conv_id == conversation and row.perspective == "a")
         assert [text for _, part in own for _, text in parsed(part)] == [text for _, _, text in turns]
+
+
+def test_parts_join_to_the_dialogue_of_every_speaker(spark):
+    turns = [("system", "Be kind"), ("cleo", "Hi and bye")] + [("ab"[i % 2], f"t{i}") for i in range(30)] + [("system", "Be brief"), ("a", "Yes")] * 6
+    found = chat.rotate_perspectives(spark.createDataFrame([(c, i, *turn) for c in (1, None) for i, turn in enumerate(turns)],
+                                                           "conv_id long, turn long, role string, text string"), 10).collect()
+    for conversation in (1, None):
+        for speaker in ("a", "b", "cleo"):
+            own = sorted((row for row in found if row.conv_id == conversation and row.perspective == speaker), key=lambda row: row.part)
+            heads = {speaker: "assistant", "system": "system"}
+            assert parsed("".join(row.text[row.repeated:] for row in own)) == [(heads.get(who, f"user {who}"), text) for who, text in turns]
+            assert [parsed(row.text)[0] for row in own[:4]] == [("system", "Be kind")] * 4
+            assert parsed(own[4].text)[0] == ("system", "Be brief")
+            spans = [row.text[span.start:span.end] for row in own for span in row.trained]
+            assert spans == [f"{text}<|end|>\n" for who, text in turns if who == speaker]
