@@ -54,12 +54,14 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     Every part is rendered for all speakers of the conversation and opens with the latest system turn of the parts
     before it.  Without the first ``repeated`` characters, which hold that turn, a speaker's parts join to the whole dialogue.
 
-    Exact repeats of a turn count once; different turns with one number follow each other by role and text.  A null
-    role is ``unknown``, a null text is empty, a null turn comes first, and rows without ``conv_id`` form one conversation.
+    Exact repeats of a numbered turn count once; different turns with one number follow each other by role and text.
+    Turns without a number come first, each as often as it occurs.  A null role is ``unknown``, a null text is empty,
+    and rows without ``conv_id`` form one conversation.
     """
     rows = turns.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
-    parts = _parts(rows, part_turns)
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    numbered = F.col("turn").isNotNull()
+    parts = _parts(rows.where(numbered).distinct().unionByName(rows.where(~numbered)), part_turns)
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     speakers = parts.select(F.col("conv_id").alias("id"), F.explode("speakers").alias("perspective")).distinct()
     wanted = (parts.select("conv_id", "part", F.last("system", ignorenulls=True).over(earlier).alias("opening"))

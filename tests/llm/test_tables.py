@@ -154,3 +154,9 @@ def test_parts_join_to_the_dialogue_of_every_speaker(spark):
             assert parsed(own[4].text)[0] == ("system", "Be brief")
             spans = [row.text[span.start:span.end] for row in own for span in row.trained]
             assert spans == [f"{text}<|end|>\n" for who, text in turns if who == speaker]
+
+
+def test_turns_without_a_number_keep_their_repeats(spark):
+    rows = [(1, None, "a", "ok")] * 3 + [(1, 4, "a", "ok")] * 2
+    found = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [parsed(row.text) for row in found] == [[("assistant", "ok")] * 4]
