@@ -1,9 +1,10 @@
 """URL verdicts from explicit rules and from templates learned per host.
 
-Every host has a tree of path segments.  From the root on, segments that are rare under
-their node, such as numbers and titles, become a wildcard.  Branches that have labels and
+Every host has a tree of path segments.  From the root on, segments that vary under their
+node, such as numbers and titles, become a wildcard.  Branches that have labels and
 whose smoothed share of blocked URLs falls into the same band are statistically alike
-and merge.  What remains of a path is its template.  A template is rejected when its
+and merge.  A branch with enough labels never joins the wildcard, whose other URLs its
+labels would speak for.  What remains of a path is its template.  A template is rejected when its
 smoothed share of blocked URLs is high; without labels that share is one half.
 
 Everything is DataFrame work on counts of different paths.
@@ -44,8 +45,9 @@ def path_templates(urls: DataFrame, depth: int = DEPTH, min_share: float = 0.05,
     """Templates of all paths and how often they are blocked.
 
     ``urls`` has ``host``, ``path`` and ``blocked`` (null where unknown).  Returns ``host``, ``path``,
-    ``template`` and ``purity``, one row per different path.  A segment stays literal if at least ``min_urls`` URLs and
-    ``min_share`` of those under its node have it.  Templates look at the first ``depth`` segments; the rest is ``**``.
+    ``template`` and ``purity``, one row per different path.  A segment becomes ``*`` if it has fewer than ``min_urls``
+    labels and is rare: fewer than ``min_urls`` URLs have it, or less than ``min_share`` of those under its node while more
+    than ``1 / min_share`` segments there have ``min_urls``.  Templates look at the first ``depth`` segments; the rest is ``**``.
     """
     blocked = F.col("blocked").cast("int")
     paths = materialize(urls.groupBy("host", "path").agg(
@@ -58,10 +60,11 @@ def path_templates(urls: DataFrame, depth: int = DEPTH, min_share: float = 0.05,
         inner = paths.where(F.size("segments") >= level).withColumn("segment", F.element_at("segments", level))
         branches = inner.groupBy("host", "template", "segment").agg(
             F.sum("urls").alias("here"), F.sum("known").alias("labelled"), share.alias("share"))
-        nodes = branches.groupBy("host", "template").agg(F.sum("here").alias("all"))
-        common = (F.col("here") >= min_urls) & (F.col("here") >= F.col("all") * min_share)
+        nodes = branches.groupBy("host", "template").agg(
+            F.sum("here").alias("all"), F.count_if(F.col("here") >= min_urls).alias("recurring"))
+        rare = (F.col("here") < min_urls) | ((F.col("here") < F.col("all") * min_share) & (F.col("recurring") * min_share > 1))
         band = F.concat(F.lit("{"), F.least(F.floor(F.col("share") * BANDS), F.lit(BANDS - 1)).cast("string"), F.lit("}"))
-        name = F.when(~common, "*").when(F.col("labelled") > 0, band).otherwise(F.col("segment"))
+        name = F.when(rare & (F.col("labelled") < min_urls), "*").when(F.col("labelled") > 0, band).otherwise(F.col("segment"))
         named = branches.join(nodes, ["host", "template"]).select("host", "template", "segment", name.alias("name"))
         longer = (inner.join(named, ["host", "template", "segment"])
                   .withColumn("template", F.concat("template", F.lit("/"), "name")).select(paths.columns))

@@ -98,6 +98,19 @@ def test_templates_learn_bad_branches(spark):
     assert found["/spam/0/buy"].purity > 0.9 and found["/news/0/"].purity < 0.1 and found["/help/x"].purity == 0.5
 
 
+def test_rare_blocked_sections_leave_others_alone(spark):
+    urls = [f"http://a.net/{section}/{i}" for section, count in (("de", 950), ("es", 30), ("it", 20)) for i in range(count)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_templates.judge(pages, [], ["net/es/"]).collect()
+    assert {row.path.split("/")[1] for row in found if row.verdict == "block"} == {"es"}
+
+
+def test_many_small_sections_share_a_template(spark):
+    urls = [("shop.org", f"/{i}/{i * 8 + j}", True if i % 2 and j < 4 else None) for i in range(60) for j in range(8)]
+    found = url_templates.path_templates(spark.createDataFrame(urls, "host string, path string, blocked boolean")).collect()
+    assert {row.template for row in found} == {"/*/*"}
+
+
 def parsed(text):
     """Messages of a rendered dialogue as (speaker, text), with the escape taken away."""
     messages = []
