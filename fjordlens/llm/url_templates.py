@@ -40,6 +40,17 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(fits(rule), rule) for rule in sorted(rules, key=len, reverse=True)), F.lit(None).cast("string"))
 
 
+def _end_settled(paths: DataFrame, level: int) -> DataFrame:
+    """End paths before ``level`` with ``**`` wherever all labels of the longer paths under a node are alike."""
+    longer = F.size("segments") >= level
+    mixed = (paths.where(longer).groupBy("host", "template").agg(F.sum("bad").alias("blocked"), F.sum("known").alias("labelled"))
+             .where((F.col("blocked") > 0) & (F.col("blocked") < F.col("labelled"))).select("host", "template", F.lit(True).alias("mixed")))
+    ends = longer & F.col("mixed").isNull()
+    return (paths.join(mixed, ["host", "template"], "left")
+            .withColumn("template", F.when(ends, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+            .withColumn("segments", F.when(ends, F.slice("segments", 1, level - 1)).otherwise(F.col("segments"))).select(paths.columns))
+
+
 def path_templates(urls: DataFrame, depth: int = DEPTH, min_share: float = 0.05, min_urls: int = 5,
                    smoothing: float = 5.0) -> DataFrame:
     """Templates of all paths and how often they are blocked.
@@ -47,7 +58,8 @@ def path_templates(urls: DataFrame, depth: int = DEPTH, min_share: float = 0.05,
     ``urls`` has ``host``, ``path`` and ``blocked`` (null where unknown).  Returns ``host``, ``path``,
     ``template`` and ``purity``, one row per different path.  A segment becomes ``*`` if it has fewer than ``min_urls``
     labels and is rare: fewer than ``min_urls`` URLs have it, or less than ``min_share`` of those under its node while more
-    than ``1 / min_share`` segments there have ``min_urls``.  Templates look at the first ``depth`` segments; the rest is ``**``.
+    than ``1 / min_share`` segments there have ``min_urls``.  After ``depth`` segments, the rest
+    is ``**`` as soon as the labels under a node are all alike.
     """
     blocked = F.col("blocked").cast("int")
     paths = materialize(urls.groupBy("host", "path").agg(
@@ -56,7 +68,13 @@ def path_templates(urls: DataFrame, depth: int = DEPTH, min_share: float = 0.05,
         .withColumn("template", F.lit("")))
     deepest = paths.agg(F.max(F.size("segments"))).first()[0]
     share = (F.sum("bad") + F.lit(smoothing / 2)) / (F.sum("known") + F.lit(smoothing))
-    for level in range(1, min(depth, deepest or 0) + 1):
+    for level in range(1, (deepest or 0) + 1):
+        if level > depth:
+            ended = materialize(_end_settled(paths, level))
+            release(paths)
+            paths = ended
+            if paths.where(F.size("segments") >= level).isEmpty():
+                break
         inner = paths.where(F.size("segments") >= level).withColumn("segment", F.element_at("segments", level))
         branches = inner.groupBy("host", "template", "segment").agg(
             F.sum("urls").alias("here"), F.sum("known").alias("labelled"), share.alias("share"))
@@ -71,8 +89,6 @@ def path_templates(urls: DataFrame, depth: int = DEPTH, min_share: float = 0.05,
         deeper = materialize(longer.unionByName(paths.where(F.size("segments") < level)))
         release(paths)
         paths = deeper
-    paths = paths.withColumn("template", F.when(F.size("segments") > depth, F.concat("template", F.lit("/**")))
-                             .otherwise(F.col("template")))
     purity = paths.groupBy("host", "template").agg(share.alias("purity"))
     return paths.join(purity, ["host", "template"]).select("host", "path", "template", "purity")
 

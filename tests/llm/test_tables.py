@@ -111,6 +111,16 @@ def test_many_small_sections_share_a_template(spark):
     assert {row.template for row in found} == {"/*/*"}
 
 
+def test_templates_follow_mixed_labels_below_their_depth(spark):
+    urls = [("shop.org", f"/a/b/c/d/{section}/{i}", section == "spam") for section in ("spam", "news") for i in range(60)]
+    urls += [("calm.org", f"/a/b/c/d/{i % 2}/{i}", False) for i in range(20)]
+    found = {(row.host, row.path): row for row in url_templates.path_templates(
+        spark.createDataFrame(urls, "host string, path string, blocked boolean"), depth=3).collect()}
+    assert len(found) == len(urls)
+    assert found["shop.org", "/a/b/c/d/spam/7"].purity > 0.9 and found["shop.org", "/a/b/c/d/news/7"].purity < 0.1
+    assert {row.template.count("/") for (host, _), row in found.items() if host == "calm.org"} == {4}
+
+
 def parsed(text):
     """Messages of a rendered dialogue as (speaker, text), with the escape taken away."""
     messages = []
