@@ -193,6 +193,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, id_column: str = "d
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the smallest ``doc_id`` stays."""
-    others = (near_duplicates(docs, shingle_words).where("doc_id != component_id").select("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The documents without near-duplicates: of each group, one row with the smallest ``doc_id`` stays.
+
+    Rows are told apart by a number of their own, since ids can be null or repeated.
+    """
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    name = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "number")
+    groups = near_duplicates(rows.select(name.alias("name"), F.col("row.text").alias("text")), shingle_words, "name")
+    others = groups.where("name.number != component_id.number").select("name.number")
+    return rows.join(others, "number", "left_anti").select("row.*")

@@ -96,6 +96,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 5, 7] and kept.columns == SCHEMA.replace(" string", "").replace(" long", "").split(", ")
 
 
+def test_one_row_stays_of_copies_with_null_or_shared_ids(spark):
+    rows = [(None, "one two three four five", "en", "a")] * 3 + [(8, "one two three four five", "en", "a")] * 2
+    rows += [(9, "six seven eight nine ten", "en", "a"), (9, "one two three four five", "en", "a"), (None, "quite another text", "en", "a")]
+    kept = simhash.keep_one_per_group(documents(spark, rows)).collect()
+    assert {(row.doc_id, row.text) for row in kept} == {(8, rows[3][1]), (9, rows[5][1]), (None, rows[7][1])} and len(kept) == 3
+
+
 def test_language_of_held_out_and_odd_texts(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     found = queries.languages(spark, sf_small).join(docs.select("doc_id", "lang"), "doc_id")
