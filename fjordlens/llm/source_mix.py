@@ -122,6 +122,17 @@ def mix(sized: DataFrame, targets: DataFrame, block_tokens: int = 4096, max_epoc
                     (end - start).alias("length")))
 
 
+def _words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def _first_words(text: Column, count: Column) -> Column:
+    """The text up to the white space after its first ``count`` words."""
+    space = r"[\x20\x09-\x0D]+"
+    rest = F.element_at(F.split(F.concat(text, F.lit(" ")), space, count + 1 + text.rlike("^" + space).cast("int")), -1)
+    return F.substring(text, F.lit(1), F.length(text) + 1 - F.length(rest))
+
+
 def mix_documents(docs: DataFrame, block_tokens: int = 4096, seed: int = 0) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2, 3 and so on in turn.
 
@@ -129,8 +140,7 @@ def mix_documents(docs: DataFrame, block_tokens: int = 4096, seed: int = 0) -> D
     row: ``doc_id``, ``size``, ``source_size``, ``target`` (both of its source) and ``taken``.  Rows
     that repeat an id share what the mix takes of it by size.
     """
-    words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))
-    sized = materialize(docs.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")))
+    sized = materialize(docs.select("doc_id", "source", _words(F.col("text")).alias("size")))
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"))
                .withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
                .withColumn("weight", (F.col("source_no") - 1) % 3 + 1))
@@ -154,12 +164,21 @@ def mix_documents(docs: DataFrame, block_tokens: int = 4096, seed: int = 0) -> D
 def repeat_documents(docs: DataFrame, block_tokens: int = 4096, seed: int = 0) -> DataFrame:
     """The documents as often as the mix takes them, with their columns unchanged.
 
-    Only the last document that a source reaches is taken in part; it stays if that is at least half of it.
-    Documents without words carry nothing to mix and go.
+    Of the last document that a source reaches, the mix takes only the first words.  That copy has just these as its
+    ``text``, and their length as ``n_chars`` if there is such a column.  Documents without words carry nothing to mix and go.
     """
-    copies = (mix_documents(docs, block_tokens, seed).groupBy("doc_id")
-              .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies"))
-              .where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return (rows.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
+    mixed = (mix_documents(docs, block_tokens, seed).groupBy(F.col("doc_id").alias("mixed_id"))
+             .agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).where("taken > 0"))
+    text, over = F.col("row.text"), F.col("taken") % F.col("size")
+    # Rows that share an id share the last part by their size.
+    part = F.when(over > 0, F.round(over * _words(text) / F.col("size")).cast("int")).otherwise(0)
+    copies = (docs.select("doc_id", F.struct("*").alias("row")).join(mixed, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+              .select("row", F.floor(F.col("taken") / F.col("size")).cast("int").alias("whole"), part.alias("part"))
+              .withColumn("last", F.col("whole") + (F.col("part") > 0).cast("int")).where("last > 0")
+              .withColumn("copy", F.explode(F.sequence(F.lit(1), "last"))))
+    cut = F.when(F.col("copy") > F.col("whole"), _first_words(text, F.col("part"))).otherwise(text)
+    result = copies.select(F.col("row").withField("text", cut).alias("row"), (F.col("copy") > F.col("whole")).alias("is_part"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("is_part"), F.length("row.text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+        result = result.withColumn("row", F.col("row").withField("n_chars", length))
+    return result.select("row.*")

@@ -171,6 +171,16 @@ def test_mix_spreads_sources_evenly(spark):
         assert sorted(row.block for row in slots if row.source_no == number) == list(range(blocks))
 
 
+def test_mix_takes_part_of_a_long_document(spark):
+    text = " \n" + "".join(f"w{i}  " for i in range(1000))
+    docs = documents(spark, [(1, text, None, "a"), (2, "x " * 300, None, "b")]).selectExpr("*", "length(text) as n_chars")
+    # Of all 1,300 words, a gets one third and b two.
+    found = source_mix.repeat_documents(docs, block_tokens=50).collect()
+    assert sorted((row.source, len(row.text.split())) for row in found) == [("a", 433), ("b", 267), ("b", 300), ("b", 300)]
+    assert all(text.startswith(row.text) and row.n_chars == len(row.text) for row in found if row.source == "a")
+    assert docs.where("doc_id = 2").select(source_mix._first_words(F.col("text"), F.lit(300))).first()[0] == "x " * 300
+
+
 def test_repeated_documents_keep_their_columns(spark):
     docs = documents(spark, [(i, "w " * 100, None, "a" if i < 90 else "b") for i in range(100)])
     mixed = source_mix.repeat_documents(docs, block_tokens=50)
