@@ -117,7 +117,7 @@ def _standin_fold_metrics(b: Backtest) -> DataFrame:
 _BACKTEST_RUNS: dict[tuple, dict[str, str]] = {}
 
 
-def backtest_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None, parallel: int = 4,
+def backtest_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                      min_train: int = 36, min_test: int = 5) -> dict[str, str]:
     """Run the walk-forward forests once per input snapshot; return the scores, metrics and importances folders.
 
@@ -135,15 +135,14 @@ def backtest_outputs(spark: SparkSession, data_dir: str, output_dir: str | None
     if output_dir is None and key in _BACKTEST_RUNS:
         return _BACKTEST_RUNS[key]
     out = output_dir or new_run_dir(spark, "backtest")
-    paths = M.walk_forward(b.c.labelled, b.features, out, min_train, min_test, parallel=parallel)
+    paths = M.walk_forward(b.c.labelled, b.features, out, min_train, min_test)
     _BACKTEST_RUNS[key] = paths
     return paths
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                          parallel: int = 4) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forest per fold on the 73-feature matrix; scores, fold metrics and importances go to ``output_dir``."""
-    paths = backtest_outputs(spark, data_dir, output_dir, parallel)
+    paths = backtest_outputs(spark, data_dir, output_dir)
     return M.backtest_scores(spark, paths["scores"])
 
 

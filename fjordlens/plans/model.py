@@ -3,15 +3,16 @@
 Folds expand over the observed labelled months: month ``i`` is tested with a
 model trained on all earlier months.  Fill values (exact training medians)
 and scaling (training mean and population deviation) are computed for all
-folds in one distributed aggregate; each fold's forest is one MLlib fit on
-the persisted matrix.  No test row reaches its own fold's statistics or
-model.
+folds in one distributed aggregate, and the forests of all folds grow
+together.  The live forest and the compared classifiers are MLlib fits on a
+stored matrix.  No test row reaches its own fold's statistics or model.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.classification import Classifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,9 +20,10 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fjordlens.operators.materialize import materialize
+from fjordlens.operators.materialize import materialize, release
 from fjordlens.operators.quantiles import exact_percentile
 from fjordlens.operators.ranking import rank_by_score
+from fjordlens.plans.forests import grow_forests, month_marks, score_folds
 
 # Forest settings of the ranking model.
 FOREST = dict(numTrees=200, maxDepth=8, minInstancesPerNode=10, featureSubsetStrategy="sqrt", seed=42)
@@ -276,44 +278,40 @@ IMPORTANCES = "test_year int, test_month int, feature string, importance double"
 
 
 def walk_forward(labelled: DataFrame, features: list[str], out_dir: str, min_train: int = 36,
-                 min_test: int = 5, parallel: int = 4, **forest) -> dict[str, str]:
+                 min_test: int = 5, trees: int = FOREST["numTrees"], depth: int = FOREST["maxDepth"]) -> dict[str, str]:
     """Train and score every fold; write scores, fold metrics and importances under ``out_dir``.
 
-    Returns the folder of each output.  Fits run ``parallel`` at a time, as
-    independent Spark jobs on the materialised matrix.
+    Returns the folder of each output.  The forests of all folds grow together (see ``forests``).
     """
     spark = labelled.sparkSession
     data = materialize(label(with_seq(labelled)))
-    folds = fold_plan(labelled, min_train, min_test)
-    fills = fold_fill_values(labelled, folds, features)
-    plan = folds.collect()  # one small row per fold (bounded by the calendar)
-    params = {}
-    for r in fills.collect():  # features x folds parameters
-        params.setdefault((r["test_year"], r["test_month"]), []).append(r)
-
-    def run(fold):
-        key = (fold["test_year"], fold["test_month"])
-        stats = stats_of(params[key])
-        train = data.filter(F.col("seq") < fold["seq"])
-        test = data.filter(F.col("seq") == fold["seq"])
-        model, scored = fit_and_score(train, test, features, stats, **forest)
-        scored = scored.select("instrument_id", "year", "month", "score",
-                               (F.col("score") >= 0.5).cast("int").alias("predicted_outperform"),
-                               "next_month_excess_return", "label")
-        scored.write.mode("errorifexists").parquet(f"{out_dir}/scores/test_year={key[0]}/test_month={key[1]}")
-        importances_frame(spark, model, features, {"test_year": key[0], "test_month": key[1]}).write.mode(
-            "errorifexists").parquet(f"{out_dir}/importances/fold={key[0]}-{key[1]:02d}")
-        return key
-
+    folds = materialize(fold_plan(data, min_train, min_test))
+    plan = folds.orderBy("seq").collect()  # one small row per fold (bounded by the calendar)
     if not plan:  # too few months or stocks: all outputs exist without rows
-        for name, schema in (("scores", SCORES), ("importances", IMPORTANCES)):
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(run, plan))
+        scores, importances = spark.createDataFrame([], SCORES), spark.createDataFrame([], IMPORTANCES)
+    else:
+        place = {name: i for i, name in enumerate(features)}
+        fold_of = {(f["test_year"], f["test_month"]): i for i, f in enumerate(plan)}
+        fills = np.zeros((len(plan), len(features)))
+        for r in fold_fill_values(data.drop("seq"), folds, features).collect():  # features x folds parameters
+            fills[fold_of[r["test_year"], r["test_month"]], place[r["feature"]]] = r["fill_value"]
+        cells = unpivot(data, ["seq"], features).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+        rows = data.select("instrument_id", "year", "month", "seq", "next_month_excess_return", "label",
+                           F.array(*[F.col(f).cast("double") for f in features]).alias("features"))
+        grown = grow_forests(rows, features, [f["seq"] for f in plan], fills, month_marks(cells).toArrow(), trees, depth,
+                             FOREST["minInstancesPerNode"], FOREST["seed"])
+        scores = score_folds(rows, grown).select(
+            "instrument_id", "year", "month", "score", (F.col("score") >= 0.5).cast("int").alias("predicted_outperform"),
+            "next_month_excess_return", "label", F.col("year").alias("test_year"), F.col("month").alias("test_month"))
+        importances = spark.createDataFrame([(*fold, name, float(grown.importance[i, place[name]]))
+                                             for fold, i in fold_of.items() for name in features], IMPORTANCES)
+    scores.write.mode("errorifexists").parquet(f"{out_dir}/scores")
+    importances.write.mode("errorifexists").parquet(f"{out_dir}/importances")
     scores = spark.read.parquet(f"{out_dir}/scores")
     metrics = classification_metrics(
         scores.withColumn("predicted", F.col("predicted_outperform")), ["test_year", "test_month"])
     metrics.write.mode("errorifexists").parquet(f"{out_dir}/fold_metrics")
+    release(data, folds)
     return {"scores": f"{out_dir}/scores", "importances": f"{out_dir}/importances",
             "fold_metrics": f"{out_dir}/fold_metrics"}
 

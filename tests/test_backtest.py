@@ -50,13 +50,13 @@ def labelled(spark, flip_month=None):
 
 
 def test_forests_find_a_planted_signal_and_ignore_their_own_test_rows(spark, tmp_path):
-    small = dict(numTrees=1, maxDepth=3, featureSubsetStrategy="all", bootstrap=False)  # nothing random
+    small = dict(trees=30, depth=3)
     outputs = [model.walk_forward(labelled(spark, flip), ["a", "b"], f"{tmp_path}/{flip}", min_train=6, **small) for flip in (None, 7)]
     metrics = [{r.test_month: r.auc for r in spark.read.parquet(out["fold_metrics"]).collect()} for out in outputs]
     assert set(metrics[0]) == {7, 8} and min(metrics[0].values()) > 0.9 and metrics[1][7] < 0.1
     scores = [{(r.instrument_id, r.month): r.score for r in model.backtest_scores(spark, out["scores"]).collect()} for out in outputs]
     own = [{key: score for key, score in found.items() if key[1] == 7} for found in scores]
-    assert own[0] == pytest.approx(own[1], abs=1e-9)  # sums may differ in their last digits from run to run
+    assert own[0] == pytest.approx(own[1], abs=1e-9)
 
 
 def test_audit_shows_inputs_scaled_once(spark):
