@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordlens.llm import (
-    chat, embedding_links, language_id, packing, quality, sharding, simhash, source_mix, top_k, url_templates,
+    chat, embedding_links, filter_audit, language_id, packing, quality, sharding, simhash, source_mix, top_k, url_templates,
 )
 from fjordlens.llm.vectors import usable
 
@@ -99,3 +99,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered for each of its speakers."""
     return chat.rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order of applying them, by source."""
+    return filter_audit.audit_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
