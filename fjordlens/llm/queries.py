@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordlens.llm import (
-    chat, embedding_links, filter_audit, language_id, packing, quality, sharding, simhash, source_mix, top_k, url_templates,
+    chat, embedding_links, filter_audit, language_id, language_model, packing, quality, sharding, simhash, source_mix, top_k, url_templates,
 )
 from fjordlens.llm.vectors import usable
 
@@ -104,3 +104,11 @@ def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five text filters removes in every order of applying them, by source."""
     return filter_audit.audit_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model and under word counts, both learned from folds 1 to 9 of 10."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out"), "text")
+    model = language_model.train(docs.where(~F.col("held_out")))
+    return model.score(docs).withColumn("train_tokens", F.lit(model.total).cast("long")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
