@@ -3,8 +3,8 @@
 One such edit changes the multiset of a word's letters by at most two.  A multiset is a binary vector: its
 dimensions are "first a", "second a", "first b" and so on.  The dimensions are dealt into a few parts, and two vectors
 that differ in at most two places agree on all parts but two.  So every word gets one signature for each choice of the
-other parts, and near words share at least one.  An equi-join on signatures finds all candidates, and the edit distance
-decides.
+other parts, and near words share at least one.  As an edit also leaves one half of a word as it is, each signature comes
+once with either half.  An equi-join on signatures finds all candidates, and the edit distance decides.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from fjordlens.operators.materialize import materialize, release
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LETTER = r"[A-Za-zÀ-ÿ]"
-PARTS = 7
+PARTS = 3
 DISTANCE = 2  # how many places of the letter vector one edit can change
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,8 +34,8 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def letter_signatures(words: pa.Array, parts: int = PARTS, distance: int = DISTANCE) -> np.ndarray:
-    """A row of signatures per word; words whose letter vectors differ in at most ``distance`` places share one."""
+def letter_signatures(words: pa.Array, parts: int = PARTS) -> np.ndarray:
+    """A row of signatures per word; words whose letter vectors differ in at most two places share one."""
     texts = pc.fill_null(words.cast(pa.string()), "").to_pylist()
     lengths = np.array([len(text) for text in texts], np.int64)
     letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -51,9 +51,8 @@ def letter_signatures(words: pa.Array, parts: int = PARTS, distance: int = DISTA
         part = (dimension >> np.uint64(40)) % np.uint64(parts)
         sums = np.zeros((len(texts), parts), np.uint64)
         np.add.at(sums, (word, part.astype(np.int64)), _mix(dimension * _ODD))
-        chosen = [_mix(sums[:, list(kept)].sum(1, dtype=np.uint64) + np.uint64(i + 1) * _ODD)
-                  for i, kept in enumerate(combinations(range(parts), parts - distance))]
-    return np.stack(chosen, axis=1)
+        agreeing = [sums[:, list(kept)].sum(1, dtype=np.uint64) for kept in combinations(range(parts), parts - DISTANCE)]
+        return _mix(np.stack(agreeing, axis=1) + np.arange(1, len(agreeing) + 1, dtype=np.uint64) * _ODD)
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -66,11 +65,16 @@ def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs (``word``, ``near``) of different words that one edit apart.  ``words`` holds each ``word`` once."""
-    signed = materialize(words.select("word", F.explode(_signatures("word")).alias("signature")))
+    # Half of the shorter word of a pair; the longer one may have a letter more.
+    halves = F.array_distinct(F.array(F.floor(F.length("word") / 2).cast("int"), F.floor((F.length("word") - 1) / 2).cast("int")))
+    signed = materialize(words.select("word", halves.alias("halves"), F.explode(_signatures("word")).alias("signature"))
+                         .select("word", "signature", F.explode("halves").alias("half"))
+                         .select("word", F.explode(F.array(
+                             F.xxhash64("signature", F.lit("start"), F.substring("word", F.lit(1), F.col("half"))),
+                             F.xxhash64("signature", F.lit("end"), F.substring("word", -F.col("half"), F.col("half"))))).alias("signature")))
     other = signed.select(F.col("word").alias("near"), "signature")
     # Each pair is checked within the join; those that share several signatures are counted once.
-    one_edit = ((F.col("word") < F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1)
-                & (F.levenshtein("word", "near", 1) == 1))
+    one_edit = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
     pairs = materialize(signed.join(other, "signature").where(one_edit).select("word", "near").distinct())
     release(signed)
     return pairs.union(pairs.select("near", "word"))

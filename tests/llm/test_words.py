@@ -91,6 +91,7 @@ def test_spelling_forms_equal_a_comparison_of_all_words(spark):
             word = chance.choice((word[:i] + word[i + 1:], word[:i] + letter + word[i:], word[:i] + letter + word[i + 1:]))
             if len(word) >= 7:
                 counts[word] = chance.choice((2, 2, 30, 400))
+    counts |= {"ab": 9, "abc": 9, "bbc": 900, "abcde": 5, "abcdef": 5, "bcdefg": 5, "xbcdefg": 5, "abccdef": 50, "xbcdef": 7}  # short ones
     counts |= {"aaaaaaa": 2, "aaaaaaab": 20, "aaaaaabb": 200, "aaaaabbb": 2000, "aaaabbbb": 20_000}  # a chain of forms
     found = spelling.spelling_forms(spark.createDataFrame(list(counts.items()), "word string, n long")).collect()
     assert {r.word: tuple(r)[1:] for r in found} == slow_forms(counts) and len(found) == len(counts)
@@ -106,7 +107,7 @@ def test_words_of_odd_texts(spark):
     assert spelling.spelling_variants(spelling.document_words(documents(spark, []))).count() == 0
 
 
-@pytest.mark.parametrize("parts", [4, 7])
+@pytest.mark.parametrize("parts", [3, 6])
 def test_near_letter_multisets_share_a_signature(parts):
     import pyarrow as pa
     pairs = [("letters", "leters"), ("letters", "lettres"), ("letters", "lettars"), ("aaaaaaa", "aaaaaaaa"), ("abcdefg", "abcdefgh")]
