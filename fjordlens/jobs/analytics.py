@@ -11,9 +11,11 @@ from fjordlens.catalog import HOLDINGS_FEATURES, PRICE_INDICATORS, model_feature
 from fjordlens.plans import features as feat
 from fjordlens.plans import model as M
 from fjordlens.plans import portfolio as PF
+from fjordlens.plans import predictions
 from fjordlens.plans.pipeline import Curated
 from fjordlens.operators.materialize import materialize
 from fjordlens.session import new_run_dir, path_exists
+from fjordlens.sources.tables import Store
 
 CAPITAL = 100000.0
 RATE = 0.0015
@@ -206,6 +208,17 @@ def live_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return PF.live_track_record(b.c.store.prediction_runs, walk_forward_backtest(spark, data_dir), returns)
 
 
+def prediction_changes(spark: SparkSession, data_dir: str, picks: int = 20) -> DataFrame:
+    """Each live prediction beside the one before: who entered or left the picks, and how ranks and scores moved."""
+    return predictions.prediction_changes(Store(spark, data_dir).prediction_scores, picks)
+
+
+def feature_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model feature alone ranks the next month's excess returns."""
+    b = Backtest(spark, data_dir)
+    return predictions.feature_signals(b.c.labelled, b.features)
+
+
 def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare classifiers on later months; the chosen one is saved under ``output_dir``."""
     b = Backtest(spark, data_dir)
@@ -367,7 +380,6 @@ def new_data_trigger(spark: SparkSession, data_dir: str, force: bool = False, li
 
 def rescore_live(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
     """Rebuild the curated tables from ``responses`` and rank the live month with the forest."""
-    from fjordlens.sources.tables import Store
     c = Curated(Store(spark, data_dir, raw=responses))
     feats = model_features(c.store.feature_kpis)
     picks, _, _ = M.predict_live(c.labelled, c.live(), feats)

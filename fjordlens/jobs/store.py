@@ -13,7 +13,8 @@ from fjordlens.operators.merge import upsert
 from fjordlens.plans import ingest, inventory, quality, revisions
 from fjordlens.plans.pipeline import Curated
 from fjordlens.session import new_run_dir, path_exists
-from fjordlens.sources.tables import Store
+from fjordlens.sources import payloads as P
+from fjordlens.sources.tables import BY_FEED, RAW_COLUMNS, Store
 
 
 # --- ingest and maintenance ----------------------------------------------------
@@ -104,8 +105,35 @@ def daily_unique_responses(spark: SparkSession, data_dir: str, keep: str = "firs
     return ingest.daily_unique(Store(spark, data_dir).raw, keep)
 
 
-def payload_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.payload_versions(Store(spark, data_dir).raw)
+def store_by_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the responses partitioned by feed and sorted by instrument, so that jobs read only the files they need.
+
+    Written as ``responses_by_feed`` under ``output_dir``.  Next to the other tables of a data folder, every job reads it
+    instead of ``api_responses``.  Returns the rows of each feed.
+    """
+    path = f"{output_dir or new_run_dir(spark, 'responses')}/{BY_FEED}"
+    rows = Store(spark, data_dir).table("api_responses", RAW_COLUMNS).withColumn("feed", P.feed_of())
+    # Ranges of time within each feed and instrument split an instrument that is fetched very often.
+    (rows.repartitionByRange("feed", "instrument_id", "fetch_timestamp").sortWithinPartitions("feed", "instrument_id", "fetch_timestamp")
+     .write.mode("errorifexists").partitionBy("feed").parquet(path))
+    return spark.read.parquet(path).groupBy("feed").agg(F.count("*").alias("rows"), F.countDistinct("instrument_id").alias("instruments"))
+
+
+def payload_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Versions of every payload.  Those that ``output_dir`` doesn't hold yet are appended to its ``versions``."""
+    out, raw = output_dir or new_run_dir(spark, "payload-versions"), Store(spark, data_dir).raw
+    versions, newest = f"{out}/versions", raw.agg(F.max("id").alias("last_id"))
+    if not path_exists(spark, versions):
+        ingest.payload_versions(raw).write.mode("errorifexists").parquet(versions)
+        newest.write.mode("append").parquet(f"{out}/seen")
+        return spark.read.parquet(versions)
+    seen = spark.read.parquet(f"{out}/seen").agg(F.max("last_id")).first()[0]
+    arrived = ingest.payload_versions(raw.filter(F.col("id") > seen) if seen is not None else raw)
+    changed = materialize(ingest.new_versions(spark.read.parquet(versions), arrived))
+    changed.write.mode("append").parquet(versions)
+    newest.write.mode("append").parquet(f"{out}/seen")
+    release(changed)
+    return ingest.payload_versions(raw)
 
 
 def refetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,22 +219,21 @@ def report_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instrument_export_csv(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Wide per-instrument table; with ``output_path`` it is also written as CSV."""
-    from fjordlens.sources import payloads as P
+    """Wide per-instrument table, written as CSV to ``output_path``, by default a new shared folder."""
     c = Curated.open(spark, data_dir)
     raw = c.raw
     kpi_rows = P.kpi_long_rows(P.kpi_batches(raw))
-    wide = inventory.instrument_export(c.dimension, inventory.price_summary(raw),
-                                       inventory.kpi_year_values(kpi_rows, c.store.kpi_catalog_df),
-                                       inventory.report_items(raw))
-    if output_path:
-        inventory.write_csv(wide, output_path)
+    # The export reads both three times: for its column names, its instruments and its values.
+    values = materialize(inventory.kpi_year_values(kpi_rows, c.store.kpi_catalog_df))
+    items = materialize(inventory.report_items(raw))
+    wide = materialize(inventory.instrument_export(c.dimension, inventory.price_summary(raw), values, items))
+    release(values, items)
+    inventory.write_csv(wide, output_path or new_run_dir(spark, "export"))
     return wide
 
 
 def kpi_history(spark: SparkSession, data_dir: str, instrument: int | None = None,
                 names: list[str] | None = None) -> DataFrame:
-    from fjordlens.sources import payloads as P
     raw = Store(spark, data_dir).raw
     return inventory.kpi_history(P.kpi_long_rows(P.kpi_batches(raw)), instrument, names)
 

@@ -67,7 +67,7 @@ def report_summary(raw: DataFrame) -> DataFrame:
     parts = []
     for feed, name in (("reports_year", "annual_reports"), ("reports_r12", "r12_reports"),
                        ("reports_quarter", "quarterly_reports")):
-        rows = P.ok_rows(raw, P.is_instrument_feed(feed) & F.col("instrument_id").isNotNull(), P.BASE)
+        rows = P.ok_rows(raw, feed.split("_")[0], P.is_instrument_feed(feed) & F.col("instrument_id").isNotNull(), P.BASE)
         rows = P.parse_payload(rows, REPORT_YEARS).select(
             "id", "instrument_id", "fetch_timestamp", F.col("payload.reports").alias("r"))
         newest = latest_row(rows, ["instrument_id"], ["fetch_timestamp", "id"])

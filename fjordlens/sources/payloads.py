@@ -68,8 +68,22 @@ def parse_payload(df: DataFrame, schema: T.StructType, text: str = "raw_data", a
     return out.filter(F.col(text).isNotNull() & valid)
 
 
-def ok_rows(raw: DataFrame, name_filter: Column, columns: list[str]) -> DataFrame:
-    """Successful responses matching ``name_filter``, with a pruned column list."""
+FEEDS = ("stockprices", "reports", "kpi", "holdings", "instruments", "index")
+
+
+def feed_of(name: str = "endpoint_name") -> Column:
+    """The feed that an endpoint belongs to: the part of its name before the first ``_`` if one of ``FEEDS``, else ``other``."""
+    start = F.substring_index(name, "_", 1)
+    return F.when(start.isin(*FEEDS), start).otherwise("other")
+
+
+def ok_rows(raw: DataFrame, feed: str, name_filter: Column, columns: list[str]) -> DataFrame:
+    """Successful responses of a feed matching ``name_filter``, with a pruned column list.
+
+    If the responses are stored by feed, only the files of that feed are read.
+    """
+    if "feed" in raw.columns:
+        raw = raw.filter(F.col("feed") == feed)
     return raw.filter(F.col("success") & name_filter).select(*columns)
 
 
@@ -90,7 +104,7 @@ def is_instrument_feed(feed: str, name: str = "endpoint_name") -> Column:
 
 def instrument_snapshots(raw: DataFrame) -> DataFrame:
     """Successful, parseable ``instruments`` payloads with their ``page`` parameter."""
-    rows = ok_rows(raw, F.col("endpoint_name") == "instruments",
+    rows = ok_rows(raw, "instruments", F.col("endpoint_name") == "instruments",
                    ["id", "fetch_timestamp", "raw_data", "request_params"])
     rows = parse_payload(rows, INSTRUMENTS_PAYLOAD)
     return rows.select("id", "fetch_timestamp",
@@ -113,7 +127,7 @@ def instrument_elements(snapshots: DataFrame) -> DataFrame:
 # --- KPI batches -------------------------------------------------------------
 
 def kpi_batches(raw: DataFrame) -> DataFrame:
-    rows = ok_rows(raw, is_kpi_batch(), BASE + ["request_params"])
+    rows = ok_rows(raw, "kpi", is_kpi_batch(), BASE + ["request_params"])
     return parse_payload(rows, KPI_BATCH_PAYLOAD)
 
 
@@ -141,28 +155,31 @@ def kpi_long_rows(batches: DataFrame) -> DataFrame:
 
 def price_elements(raw: DataFrame) -> DataFrame:
     """Unnest per-instrument price payloads: one row per bar with a parseable date."""
-    rows = ok_rows(raw, is_instrument_feed("stockprices") & F.col("instrument_id").isNotNull(), BASE)
-    rows = parse_payload(rows, PRICES_PAYLOAD)
-    bars = rows.select("id", "instrument_id", "fetch_timestamp",
-                       F.posexplode("payload.stockPricesList").alias("pos", "b"))
+    rows = ok_rows(raw, "stockprices", is_instrument_feed("stockprices") & F.col("instrument_id").isNotNull(), BASE)
+    return price_bars(parse_payload(rows, PRICES_PAYLOAD), ["id", "instrument_id", "fetch_timestamp"])
+
+
+def price_bars(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """The bars of parsed price payloads that have a readable date, with the columns ``keep`` of their row."""
+    bars = parsed.select(*keep, F.posexplode("payload.stockPricesList").alias("pos", "b"))
     return (bars
             .withColumn("date", date_prefix("b.d"))
             .filter(F.col("date").isNotNull())
-            .select("id", "instrument_id", "fetch_timestamp", "pos", "date",
+            .select(*keep, "pos", "date",
                     dec("b.o", 15, 4).alias("open"), dec("b.h", 15, 4).alias("high"),
                     dec("b.l", 15, 4).alias("low"), dec("b.c", 15, 4).alias("close"),
                     F.col("b.v").try_cast("bigint").alias("volume")))
 
 
 def price_snapshots(raw: DataFrame) -> DataFrame:
-    rows = ok_rows(raw, is_instrument_feed("stockprices") & F.col("instrument_id").isNotNull(), BASE)
+    rows = ok_rows(raw, "stockprices", is_instrument_feed("stockprices") & F.col("instrument_id").isNotNull(), BASE)
     return parse_payload(rows, PRICES_PAYLOAD)
 
 
 # --- reports -----------------------------------------------------------------
 
 def report_snapshots(raw: DataFrame, feed: str = "reports_year") -> DataFrame:
-    rows = ok_rows(raw, is_instrument_feed(feed) & F.col("instrument_id").isNotNull(), BASE)
+    rows = ok_rows(raw, feed.split("_")[0], is_instrument_feed(feed) & F.col("instrument_id").isNotNull(), BASE)
     return parse_payload(rows, REPORTS_PAYLOAD)
 
 
@@ -176,7 +193,7 @@ def report_elements(snapshots: DataFrame) -> DataFrame:
 def holdings_entries(raw: DataFrame, endpoint: str) -> DataFrame:
     """One row per (snapshot, listed instrument) of ``holdings_insider`` / ``holdings_buyback``."""
     schema = INSIDER_PAYLOAD if endpoint == "holdings_insider" else BUYBACK_PAYLOAD
-    rows = ok_rows(raw, F.col("endpoint_name") == endpoint, BASE)
+    rows = ok_rows(raw, "holdings", F.col("endpoint_name") == endpoint, BASE)
     rows = parse_payload(rows, schema)
     return (rows.select("id", "fetch_timestamp", F.posexplode("payload.list").alias("pos", "entry"))
             .filter(F.col("entry.insId").isNotNull())
@@ -187,7 +204,7 @@ def holdings_entries(raw: DataFrame, endpoint: str) -> DataFrame:
 # --- index bars --------------------------------------------------------------
 
 def index_snapshots(raw: DataFrame) -> DataFrame:
-    rows = ok_rows(raw, F.col("endpoint_name").startswith("index_"), BASE)
+    rows = ok_rows(raw, "index", F.col("endpoint_name").startswith("index_"), BASE)
     rows = parse_payload(rows, INDEX_PAYLOAD)
     return rows.select("id", "fetch_timestamp",
                        F.expr("substring(endpoint_name, 7)").alias("ticker"),

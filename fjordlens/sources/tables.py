@@ -14,11 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fjordlens.session import path_exists
+
 RAW_COLUMNS = [
     "id", "endpoint_name", "endpoint_path", "instrument_id", "kpi_name",
     "fetch_timestamp", "success", "error_message", "raw_data", "request_params",
 ]
 
+BY_FEED = "responses_by_feed"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet`` (a file or a folder of files) with a column list."""
@@ -41,7 +45,9 @@ class Store:
 
     @cached_property
     def raw(self) -> DataFrame:
-        """Stored API responses (``api_responses``)."""
+        """Stored API responses: ``responses_by_feed`` if the folder has it, else ``api_responses``."""
+        if path_exists(self.spark, f"{self.data_dir}/{BY_FEED}"):
+            return self.spark.read.parquet(f"{self.data_dir}/{BY_FEED}").select(*RAW_COLUMNS, "feed")
         return self.table("api_responses", RAW_COLUMNS)
 
     @cached_property
@@ -52,6 +58,10 @@ class Store:
     def prediction_runs(self) -> DataFrame:
         return self.table("prediction_runs")
 
+    @cached_property
+    def prediction_scores(self) -> DataFrame:
+        return self.table("prediction_scores")
+
     @cached_property
     def landed(self) -> DataFrame:
         return self.table("landed_envelopes", ["file_path", "arrived_at", "body"])
