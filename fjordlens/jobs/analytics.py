@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordlens.catalog import HOLDINGS_FEATURES, PRICE_INDICATORS, model_features
+from fjordlens.plans import account
 from fjordlens.plans import features as feat
 from fjordlens.plans import model as M
 from fjordlens.plans import portfolio as PF
@@ -25,13 +26,14 @@ class Backtest:
     """The labelled rows, their folds and the ranking of one data folder.
 
     Stocks are ranked by ``scores`` (of each instrument and month) or, without them, by the stand-in score.
-    With ``curated_dir``, the curated tables stored there are read instead of being built.
+    With ``curated_dir``, the curated tables stored there are read instead of being built.  ``responses`` replaces the
+    folder's own.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, min_train: int = 36, min_test: int = 5, n: int = 20,
-                 curated_dir: str | None = None, scores: DataFrame | None = None):
+                 curated_dir: str | None = None, scores: DataFrame | None = None, responses: DataFrame | None = None):
         self.scores = scores
-        self.c = Curated.open(spark, data_dir, stored_dir=curated_dir)
+        self.c = Curated(Store(spark, data_dir, raw=responses), stored_dir=curated_dir)
         self.spark = spark
         self.labels = self.c.labels
         self.folds = M.fold_plan(self.labels, min_train, min_test)
@@ -170,13 +172,13 @@ def importance_stability(spark: SparkSession, data_dir: str, output_dir: str | N
     return M.importance_stability(spark.read.parquet(paths["importances"]))
 
 
-def _live_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+def live_run(b: Backtest, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Train on all labelled rows, rank the live month and store the run; returns its picks and its top features.
 
     A run adds its rows to ``picks``, ``top_features`` and ``prediction_runs`` under ``output_dir``, all with its
     ``run_at``, and leaves those of earlier runs as they are.
     """
-    b = Backtest(spark, data_dir)
+    spark = b.spark
     picks, importances, _ = M.predict_live(b.c.labelled, b.c.live(), b.features)
     out = output_dir or new_run_dir(spark, "live")
     now = spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]
@@ -192,12 +194,12 @@ def _live_run(spark: SparkSession, data_dir: str, output_dir: str | None) -> tup
 
 def predict_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the live month; the run is logged in ``output_dir``, where ``new_data_trigger`` can find it."""
-    return _live_run(spark, data_dir, output_dir)[0]
+    return live_run(Backtest(spark, data_dir), output_dir)[0]
 
 
 def live_top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 30 most important features of a new live prediction run."""
-    return _live_run(spark, data_dir, output_dir)[1]
+    return live_run(Backtest(spark, data_dir), output_dir)[1]
 
 
 def live_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,6 +324,24 @@ def compare_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return PF.compare_curves(b.curve(), top_30, "top_n", "top_30", CAPITAL)
 
 
+def trading_account(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every trade of an account that follows the top-N picks, with what the account is worth after the month.
+
+    ``output_dir`` gets a ``statement`` per month and, as ``forest_trades``, the trades of an account that follows the
+    walk-forward forests' picks.
+    """
+    out, b = output_dir or new_run_dir(spark, "account"), Backtest(spark, data_dir)
+    picks = b.picks().filter("top_n").select(F.lit("picks").alias("strategy"), "instrument_id", "year", "month", "month_end_price", "next_month_return")
+    forest = walk_forward_backtest(spark, data_dir).filter(F.col("rank") <= b.n).select("instrument_id", "year", "month")
+    returns = b.labels.select("instrument_id", "year", "month", "month_end_price", "next_month_return")
+    both = picks.unionByName(forest.join(returns, ["instrument_id", "year", "month"]).withColumn("strategy", F.lit("forest")))
+    ledger = materialize(account.follow_picks(both, CAPITAL, RATE))
+    trades = ledger.filter("action != 'MONTH'")
+    account.monthly_statement(ledger, CAPITAL).write.mode("errorifexists").parquet(f"{out}/statement")
+    trades.filter("strategy = 'forest'").drop("strategy").write.mode("errorifexists").parquet(f"{out}/forest_trades")
+    return trades.filter("strategy = 'picks'").drop("strategy")
+
+
 def benchmark_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return Backtest(spark, data_dir).bench()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjordlens.operators.materialize import materialize, release
-from fjordlens.operators.merge import upsert
+from fjordlens.operators.merge import conform, upsert
 from fjordlens.plans import ingest, inventory, quality, revisions
 from fjordlens.plans.pipeline import Curated
 from fjordlens.session import new_run_dir, path_exists
@@ -90,9 +90,12 @@ def update_response_store(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def updated_responses(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """The stored responses with all that ``update_response_store`` added; unchanged payloads carry their newest fetch."""
-    old = Store(spark, data_dir).raw.drop("endpoint_path", "request_params").withColumn("source_file", F.lit(None).cast("string"))
-    added = _added(spark, store_dir, "added", ADDED_ROWS).dropDuplicates(["source_file"]).withColumn("id", F.lit(None).cast("long"))
+    """The stored responses with all that ``update_response_store`` added; unchanged payloads carry their newest fetch.
+
+    Added rows have a ``source_file`` but no ``id``, path or request parameters.
+    """
+    old = Store(spark, data_dir).raw.select(*RAW_COLUMNS).withColumn("source_file", F.lit(None).cast("string"))
+    added = conform(_added(spark, store_dir, "added", ADDED_ROWS).dropDuplicates(["source_file"]), old.schema)
     newest = (_added(spark, store_dir, "confirmed", CONFIRMED).groupBy("id", "source_file").agg(F.max("last_fetch").alias("last_fetch"))
               .withColumnsRenamed({"id": "_id", "source_file": "_file"}))
     same_row = F.col("id").eqNullSafe(F.col("_id")) & F.col("source_file").eqNullSafe(F.col("_file"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fjordlens.plans import model, portfolio
+from fjordlens.plans import account, model, portfolio
 
 
 def test_yearly_fold_metrics_truncates_sizes(spark):
@@ -55,3 +55,27 @@ def test_top_features_by_year_breaks_ties_by_name(spark):
     got = [tuple(r) for r in model.top_features_by_year(imp, k=2).orderBy("year", "rank").collect()]
     assert got == [(2020, 1, "a", 0.375), (2020, 2, "b", 0.375),
                    (2021, 1, "c", pytest.approx(0.9))]
+
+
+def test_account_buys_sells_and_pays(spark):
+    """Two picks, then one is replaced, then one stays alone, then a new one comes without money."""
+    months = [(1, {1: (10, 10.0), 2: (20, None)}), (2, {1: (99, 0.0), 3: (5, 20.0)}), (3, {1: (99, 50.0)}), (4, {1: (99, 0.0), 4: (1, 0.0)}), (5, {1: (99, 0.0), 5: (1, 0.0)})]
+    rows = [("a", 2024, m, i, float(price), growth) for m, picks in months for i, (price, growth) in picks.items()]
+    picks = spark.createDataFrame(rows, "strategy string, year int, month int, instrument_id int, month_end_price double, next_month_return double")
+    ledger = account.follow_picks(picks, 1000.0, 0.01)
+    got = {(r.month, r.instrument_id, r.action): tuple(r)[5:] for r in ledger.collect() if r.action != "MONTH"}
+    start = 495.0  # half of 1000 less 1 %
+    sold = start * 0.99
+    bought = sold * 0.99
+    after_3 = bought * 1.2 * 0.99  # cash from the third month on
+    wanted = {
+        (1, 1, "BUY"): (49.5, 10, start, 0, 1.1 * start + start), (1, 2, "BUY"): (24.75, 20, start, 0, 1.1 * start + start),
+        (2, 2, "SELL"): (24.75, 20, start, start * 0.01, 1.1 * start + 1.2 * bought), (2, 3, "BUY"): (bought / 5, 5, sold, sold * 0.01, 1.1 * start + 1.2 * bought),
+        (3, 3, "SELL"): (bought / 5, 6, 1.2 * bought, 0.012 * bought, 1.65 * start + after_3),
+        (4, 4, "BUY"): (after_3 * 0.99, 1, after_3, after_3 * 0.01, 1.65 * start + after_3 * 0.99),
+        (5, 4, "SELL"): (after_3 * 0.99, 1, after_3 * 0.99, after_3 * 0.0099, 1.65 * start + after_3 * 0.99 ** 3),
+        (5, 5, "BUY"): (after_3 * 0.99 ** 3, 1, after_3 * 0.99 ** 2, after_3 * 0.99 ** 2 * 0.01, 1.65 * start + after_3 * 0.99 ** 3)}
+    assert got.keys() == wanted.keys() and all(got[key] == pytest.approx(wanted[key]) for key in wanted)
+    statement = {r.month: r for r in account.monthly_statement(ledger, 1000.0).collect()}
+    assert (statement[1].commission, statement[1].purchases, statement[3].purchases, statement[3].sales) == (pytest.approx(10), 2, 0, 1)
+    assert statement[1].return_pct == pytest.approx((2.1 * start / 1000 - 1) * 100)
