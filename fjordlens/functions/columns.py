@@ -39,26 +39,11 @@ def dec(c, precision: int, scale: int) -> Column:
     return col(c).try_cast(f"decimal({precision},{scale})")
 
 
-def ratio_if_positive(num, den) -> Column:
-    """``num / den`` only when the divisor is positive, else NULL."""
-    den = col(den)
-    return F.when(den > 0, F.try_divide(col(num), den))
-
-
 def safe_div(num, den) -> Column:
     """``num / den``; NULL when the divisor is zero or NULL."""
     return F.try_divide(col(num), col(den))
 
 
-def pct_change(new, old) -> Column:
-    """``(new - old) / old * 100`` when ``old`` is positive."""
-    return F.when(col(old) > 0, F.try_divide(col(new) - col(old), col(old)) * 100)
-
-
-def month_index(year="year", month="month") -> Column:
-    return col(year) * 12 + col(month)
-
-
 def name_is_index(name="company_name") -> Column:
     """True when a name starts with an index or market-list prefix (case ignored); NULL names are stocks."""
     from fjordlens.catalog import INDEX_NAME_PREFIXES
