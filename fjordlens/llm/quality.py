@@ -9,12 +9,17 @@ and good texts pass any threshold of a plain classifier between the two.
 
 Features describe the form of a whole text in any language: how often each class of
 character follows another, and how often a word repeats one of the two before it.
+
+With the logistic loss and a linear model, the risk is convex and its derivatives are sums
+over texts.  Spark adds these up over all texts, and a few Newton steps lead to the
+minimum, which doesn't depend on the order or the files of the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjordlens.llm.text_bytes import STRETCH, stretches
+from fjordlens.operators.materialize import materialize, release
 
 CLASSES = 12
 FEATURES = CLASSES ** 2 + 2
+BINS = 4096
 
 
 def _byte_classes() -> np.ndarray:
@@ -98,19 +105,18 @@ class QualityModel:
         return _sigmoid(rows @ self.weights + self.bias)
 
 
-def train(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000, max_unlabelled: int = 20_000) -> QualityModel:
+def train(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``), of which ``trusted`` lists the ``doc_id`` of good ones.
 
-    About ``max_trusted`` and ``max_unlabelled`` texts, chosen by a hash of their id, are
-    used for fitting.  Without a trusted text every score is 0.5.
+    All texts count as unlabelled ones.  About ``max_trusted`` of the good ones, chosen by a hash of their id, are
+    known as such.  Without a trusted text every score is 0.5.
     """
     trusted = trusted.select("doc_id").dropna().distinct()
     chosen = trusted.where(_share("doc_id", max_trusted, trusted.count())).withColumn("good", F.lit(True))
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
             .join(F.broadcast(chosen), "doc_id", "left")
-            .where(F.col("good") | _share("doc_id", max_unlabelled, docs.count()))
             .select(F.coalesce("good", F.lit(False)).alias("good"),
-                    _share("doc_id", max_unlabelled, docs.count()).alias("any"), "text"))
+                    (F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)) == 1).alias("second_half"), "text"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,13 +124,12 @@ def train(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000, max_un
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
                  pa.ListArray.from_arrays(np.arange(0, len(values) + 1, FEATURES, dtype=np.int32), values)],
-                ["good", "any", "features"])
+                ["good", "second_half", "features"])
 
-    table = rows.mapInArrow(described, "good boolean, any boolean, features array<float>").toArrow()
-    matrix = np.concatenate([np.zeros(0, np.float32), *(chunk.flatten().to_numpy() for chunk in table["features"].chunks)])
-    matrix = matrix.reshape(-1, FEATURES)
-    good, unlabelled = (matrix[table[name].to_numpy().astype(bool)] for name in ("good", "any"))
-    return fit(good, unlabelled)
+    table = materialize(rows.mapInArrow(described, "good boolean, second_half boolean, features array<float>"))
+    model = fit(table)
+    release(table)
+    return model
 
 
 def _share(column: str, wanted: int, total: int) -> Column:
@@ -133,57 +138,130 @@ def _share(column: str, wanted: int, total: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("sample"), column), F.lit(1 << 20)) < int(part * (1 << 20))
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    if not len(good) or not len(unlabelled):
+def fit(table: DataFrame) -> QualityModel:
+    """Fit a model to ``good``, ``second_half`` and ``features`` of all texts.
+
+    A plain classifier between good and unlabelled texts of the first half estimates the share of good texts in the second.
+    """
+    texts, good, first_texts, first_good = table.agg(
+        F.count("*"), F.count_if("good"), F.count_if(~F.col("second_half")), F.count_if(F.col("good") & ~F.col("second_half"))).first()
+    if not good:
         return QualityModel(np.zeros(FEATURES), 0.0, 0.5)
-    mean, scale = unlabelled.mean(0), unlabelled.std(0) + 0.01
-    good, unlabelled = (good - mean) / scale, (unlabelled - mean) / scale
-    # Every second row estimates the share of good texts, with a classifier that the others trained.
-    plain = _descend(good[::2], unlabelled[::2], 0.5, corrected=False)
-    prior = estimate_prior(*(rows[1::2] @ plain[:-1] for rows in (good, unlabelled)))
-    weights = _descend(good, unlabelled, prior)
-    return QualityModel(weights[:-1] / scale, float(weights[-1] - (weights[:-1] * mean / scale).sum()), prior)
+    moments = _sums(table, np.zeros(FEATURES + 1), 1 / texts, 0, 0)[2] * 4
+    mean = moments[-1, :-1]
+    scale = np.sqrt(np.maximum(np.diag(moments)[:-1] - mean ** 2, 0)) + 0.01
+    prior = 0.5
+    if first_good and first_good < good:
+        plain = _minimise(table.where("not second_half"), scale, 0.5 / first_texts, 0.5 / first_good, 0.5 / first_good)
+        prior = estimate_prior(*_histograms(table.where("second_half"), plain))
+    weights = _minimise(table, scale, 1 / texts, 0, prior / good)
+    return QualityModel(weights[:-1], float(weights[-1]), prior)
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    """Features of a batch with a last column of ones for the bias."""
+    rows = column.flatten().to_numpy().reshape(-1, FEATURES)
+    return np.hstack([rows, np.ones((len(rows), 1), np.float32)])
+
+
+def _sums(table: DataFrame, weights: np.ndarray, each: float, each_good: float, pull: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss at ``weights`` with its gradient and second derivatives, summed over all texts.
+
+    With a text's margin ``z``, every text adds ``each * log(1 + exp(z))``, its loss as a bad one, and a good text also
+    ``each_good * log(1 + exp(z)) - pull * z``.  The first result holds the loss and, second, what remains of the
+    unlabelled texts' loss as bad ones without the share ``pull`` of the good.
+    """
+    size = FEATURES + 1
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses, gradient, curvature = np.zeros(2), np.zeros(size), np.zeros((size, size))
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows, good = _matrix(batch.column(1)), batch.column(0).to_numpy(zero_copy_only=False).astype(float)
+            margins = rows.astype(float) @ weights
+            as_bad, chance = np.logaddexp(0, margins), _sigmoid(margins)
+            share = each + each_good * good
+            losses += (share @ as_bad - pull * good @ margins, each * as_bad.sum() - pull * good @ as_bad)
+            gradient += (share * chance - pull * good) @ rows
+            bend = np.sqrt(share * chance * (1 - chance))[:, None] * rows
+            curvature += bend.T @ bend
+        yield packed(np.concatenate([losses, gradient, curvature.ravel()]))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 + size + size ** 2)
+        for batch in batches:
+            total += batch.column(0).flatten().to_numpy().reshape(-1, len(total)).sum(0)
+        yield packed(total)
+
+    def packed(values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([values], pa.list_(pa.float64()))], ["sums"])
+
+    # Sums of many partitions are added in groups first, so that the driver gets few.
+    parts = table.select("good", "features").mapInArrow(summed, "sums array<double>")
+    groups = max(1, isqrt(len(table.inputFiles())))
+    sums = np.sum([row[0] for row in parts.repartition(groups).mapInArrow(added, "sums array<double>").collect()], axis=0)
+    return sums[:2], sums[2:2 + size], sums[2 + size:].reshape(size, size)
+
+
+def _minimise(table: DataFrame, scale: np.ndarray, each: float, each_good: float, pull: float,
+              decay: float = 1e-3, steps: int = 20) -> np.ndarray:
+    """Weights with the smallest loss, the bias last.
+
+    A step that raises the loss is halved.  So is one that makes the estimated loss of bad texts negative in
+    positive-unlabelled learning, which ends when a tenth of that loss is left: beyond it, only chance is learned.
+    """
+    penalty = decay * np.append(scale ** 2, 0)
+    weights, step, reached, enough = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1), np.inf, -np.inf
+    for _ in range(steps):
+        (loss, of_bad), gradient, curvature = _sums(table, weights + step, each, each_good, pull)
+        loss += penalty @ (weights + step) ** 2 / 2
+        if loss > reached + 1e-12 or (not each_good and of_bad < 0):
+            step = step / 2
+            if np.abs(step[:-1] * scale).max() < 1e-4:
+                break
+            continue
+        weights, reached = weights + step, loss
+        if not each_good and of_bad < enough:
+            break
+        enough = max(enough, of_bad / 10)
+        gradient = gradient + penalty * weights
+        step = -np.linalg.solve(curvature + np.diag(penalty + 1e-9), gradient)
+        if -gradient @ step < 1e-6:
+            break
+    return weights
+
+
+def _histograms(table: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many good and how many of all texts have each score, in steps of ``1 / BINS``."""
+
+    @F.arrow_udf("int")
+    def step(rows: pa.Array) -> pa.Array:
+        return pa.array(np.minimum(_sigmoid(_matrix(rows) @ weights) * BINS, BINS - 1).astype(np.int32))
+
+    good, every = np.zeros(BINS), np.zeros(BINS)
+    counts = table.select("good", step("features").alias("bin")).groupBy("bin").agg(F.count_if("good"), F.count("*"))
+    for place, of_good, of_all in counts.collect():
+        good[place], every[place] = of_good, of_all
+    return good, every
 
 
 def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, delta: float = 0.1) -> float:
-    """Share of good texts among unlabelled ones, from the scores of both.
+    """Share of good texts among unlabelled ones, from the number of both at each score.
 
     At any threshold, the good among the unlabelled texts pass as often as known good ones, so the
     ratio of passing shares is the wanted share plus what bad texts add.  The threshold with the
     smallest ratio, with an allowance for few texts, is where bad texts add least.
     """
-    if not len(good) or not len(unlabelled):
+    counts = good.sum(), unlabelled.sum()
+    if not all(counts):
         return 0.5
-    thresholds = np.sort(good)
-    passing_good = 1 - np.arange(len(good)) / len(good)
-    passing = 1 - np.searchsorted(np.sort(unlabelled), thresholds) / len(unlabelled)
-    allowance = sum(np.sqrt(np.log(4 / delta) / (2 * len(rows))) for rows in (good, unlabelled))
+    passing_good, passing = (np.cumsum(rows[::-1])[::-1] / rows.sum() for rows in (good, unlabelled))
+    passing_good, passing = passing_good[passing_good > 0], passing[passing_good > 0]
+    allowance = sum(np.sqrt(np.log(4 / delta) / (2 * count)) for count in counts)
     best = np.argmin((passing + allowance) / passing_good)
     return float(np.clip(passing[best] / passing_good[best], 0.01, 0.99))
 
 
-def _descend(good: np.ndarray, unlabelled: np.ndarray, prior: float, corrected: bool = True,
-             steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> np.ndarray:
-    """Minimise the risk with a linear model and sigmoid-bounded gradients; the last weight is the bias."""
-    good, unlabelled = (np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float32) for rows in (good, unlabelled))
-    weights, momentum, square = (np.zeros(good.shape[1]) for _ in range(3))
-    for step in range(1, steps + 1):
-        single = weights.astype(np.float32)
-        on_good, on_unlabelled = _sigmoid(good @ single), _sigmoid(unlabelled @ single)
-        as_good = good.T @ (on_good - 1) / len(good)
-        as_bad = unlabelled.T @ on_unlabelled / len(unlabelled)
-        if corrected:
-            as_bad -= prior * (good.T @ on_good) / len(good)
-            risk = -np.log1p(-np.minimum(on_unlabelled, 1 - 1e-7)).mean() \
-                + prior * np.log1p(-np.minimum(on_good, 1 - 1e-7)).mean()
-            gradient = prior * as_good + as_bad if risk >= 0 else -as_bad
-        else:
-            gradient = prior * as_good + (1 - prior) * as_bad
-        gradient = gradient + decay * np.append(weights[:-1], 0)
-        momentum, square = 0.9 * momentum + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
-        weights = weights - rate * (momentum / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return weights
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))

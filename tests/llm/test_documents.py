@@ -141,7 +141,15 @@ def test_prior_is_recovered():
     random_numbers = np.random.default_rng(0)
     good = random_numbers.normal(2, 1, 20_000)
     mixed = np.concatenate([random_numbers.normal(2, 1, 14_000), random_numbers.normal(-2, 1, 6_000)])
-    assert abs(quality.estimate_prior(good, mixed) - 0.7) < 0.05
+    counts = [np.histogram(rows, 1000, (-8, 8))[0] for rows in (good, mixed)]
+    assert abs(quality.estimate_prior(*counts) - 0.7) < 0.05
+
+
+def test_quality_does_not_depend_on_files(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
+    good = spark.read.parquet(f"{sf_small}/labels.parquet").where("quality = 1")
+    one, many = quality.train(docs.coalesce(1), good), quality.train(docs.repartition(20, "text"), good)
+    assert one.prior == many.prior and np.allclose(one.weights, many.weights, rtol=1e-6, atol=1e-8)
 
 
 def test_mix_reaches_targets(spark):
