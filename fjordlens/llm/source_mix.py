@@ -94,8 +94,8 @@ def mix(sized: DataFrame, targets: DataFrame, block_tokens: int = 4096, max_epoc
     """The mix as pieces of documents, in the order of ``slot`` and ``place``.
 
     ``sized`` has ``doc_id``, ``source_no`` and ``size``; ``targets`` comes from ``source_targets``.
-    Each piece has ``slot``, ``place`` (its first token's position in the source's repeated stream),
-    ``doc_id``, ``start`` (its first token in the document) and ``length``.  Documents without tokens
+    Each piece has ``slot``, ``place`` (its first token's position in the source's repeated stream), ``epoch`` (how
+    often the source was used up before), ``doc_id``, ``start`` (its first token in the document) and ``length``.  Documents without tokens
     and null ids' positions follow the same rules; the former yield no piece.
     """
     bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BUCKETS))
@@ -118,7 +118,7 @@ def mix(sized: DataFrame, targets: DataFrame, block_tokens: int = 4096, max_epoc
     end = F.least(F.col("first") + F.col("size"), F.col("block") * block_tokens + F.col("length"))
     return (laid.join(schedule(targets, block_tokens, tasks), ["source_no", "block"])
             .where(end > start)
-            .select("slot", start.alias("place"), "doc_id", (start - F.col("first")).alias("start"),
+            .select("slot", start.alias("place"), "epoch", "doc_id", (start - F.col("first")).alias("start"),
                     (end - start).alias("length")))
 
 
@@ -137,7 +137,8 @@ def mix_documents(docs: DataFrame, block_tokens: int = 4096, seed: int = 0) -> D
     """How many words of each document a mix takes whose sources weigh 1, 2, 3 and so on in turn.
 
     Sources come in the order of their code points with null last, and one word is one token.  Returns one row per input
-    row: ``doc_id``, ``size``, ``source_size``, ``target`` (both of its source) and ``taken``.  Rows
+    row: ``doc_id``, ``size``, ``source_size``, ``target`` (both of its source), ``taken`` and ``slots``, the slots of the
+    schedule at which the mix begins the document for the first, second and third time (null if it doesn't).  Rows
     that repeat an id share what the mix takes of it by size.
     """
     sized = materialize(docs.select("doc_id", "source", _words(F.col("text")).alias("size")))
@@ -151,34 +152,36 @@ def mix_documents(docs: DataFrame, block_tokens: int = 4096, seed: int = 0) -> D
     numbered = materialize(numbered)
     release(sized)
     pieces = mix(numbered, targets, block_tokens, seed=seed)
+    slots = F.array(*(F.min(F.when(F.col("epoch") == epoch, F.col("slot"))) for epoch in range(MAX_EPOCHS)))
     taken = (numbered.select("doc_id", F.col("size").alias("held"), F.lit(0).alias("length"))
-             .unionByName(pieces.select("doc_id", F.lit(0).alias("held"), "length"))
-             .groupBy("doc_id").agg(F.sum("held").alias("held"), F.sum("length").alias("all_taken"))
+             .unionByName(pieces.select("doc_id", F.lit(0).alias("held"), "length", "epoch", "slot"), allowMissingColumns=True)
+             .groupBy("doc_id").agg(F.sum("held").alias("held"), F.sum("length").alias("all_taken"), slots.alias("slots"))
              .withColumnRenamed("doc_id", "taken_id"))
     part = F.when(F.col("size") == F.col("held"), F.col("all_taken")).otherwise(
         F.floor(F.col("all_taken") * F.col("size") / F.col("held")))
     return (numbered.join(targets, "source_no").join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .select("doc_id", "size", "source_size", "target", part.cast("long").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", part.cast("long").alias("taken"), "slots"))
 
 
 def repeat_documents(docs: DataFrame, block_tokens: int = 4096, seed: int = 0) -> DataFrame:
-    """The documents as often as the mix takes them, with their columns unchanged.
+    """The documents as often as the mix takes them, in the order of its schedule and with their columns unchanged.
 
     Of the last document that a source reaches, the mix takes only the first words.  That copy has just these as its
     ``text``, and their length as ``n_chars`` if there is such a column.  Documents without words carry nothing to mix and go.
     """
     mixed = (mix_documents(docs, block_tokens, seed).groupBy(F.col("doc_id").alias("mixed_id"))
-             .agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).where("taken > 0"))
+             .agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"), F.min("slots").alias("slots")).where("taken > 0"))
     text, over = F.col("row.text"), F.col("taken") % F.col("size")
     # Rows that share an id share the last part by their size.
     part = F.when(over > 0, F.round(over * _words(text) / F.col("size")).cast("int")).otherwise(0)
     copies = (docs.select("doc_id", F.struct("*").alias("row")).join(mixed, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-              .select("row", F.floor(F.col("taken") / F.col("size")).cast("int").alias("whole"), part.alias("part"))
+              .select("row", F.floor(F.col("taken") / F.col("size")).cast("int").alias("whole"), part.alias("part"), "slots")
               .withColumn("last", F.col("whole") + (F.col("part") > 0).cast("int")).where("last > 0")
               .withColumn("copy", F.explode(F.sequence(F.lit(1), "last"))))
     cut = F.when(F.col("copy") > F.col("whole"), _first_words(text, F.col("part"))).otherwise(text)
-    result = copies.select(F.col("row").withField("text", cut).alias("row"), (F.col("copy") > F.col("whole")).alias("is_part"))
+    result = copies.select(F.col("row").withField("text", cut).alias("row"), (F.col("copy") > F.col("whole")).alias("is_part"),
+                           F.get("slots", F.col("copy") - 1).alias("slot"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("is_part"), F.length("row.text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
         result = result.withColumn("row", F.col("row").withField("n_chars", length))
-    return result.select("row.*")
+    return result.sort("slot").select("row.*")

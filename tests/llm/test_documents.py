@@ -179,6 +179,16 @@ def test_mix_spreads_sources_evenly(spark):
         assert sorted(row.block for row in slots if row.source_no == number) == list(range(blocks))
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    docs = documents(spark, [(i, "w " * 50, None, "abc"[i % 3]) for i in range(600)])
+    # The sources weigh 1, 2 and 3, so of any 60 documents in a row they hold about 10, 20 and 30.
+    order = [row.source for row in source_mix.repeat_documents(docs, block_tokens=50).select("source").collect()]
+    for start in range(0, 600, 60):
+        assert all(abs(order[start:start + 60].count(source) - share) <= 3 for source, share in (("a", 10), ("b", 20), ("c", 30)))
+    begun = source_mix.mix_documents(docs, block_tokens=50).collect()
+    assert sorted(slot for row in begun for slot in row.slots if slot is not None)[:590] == list(range(590))
+
+
 def test_mix_takes_part_of_a_long_document(spark):
     text = " \n" + "".join(f"w{i}  " for i in range(1000))
     docs = documents(spark, [(1, text, None, "a"), (2, "x " * 300, None, "b")]).selectExpr("*", "length(text) as n_chars")
