@@ -7,10 +7,13 @@ segments differ in at most one bit, the nearest codeword of one is within four
 bits of the other; if they differ in two, some codeword is within four bits of
 both.  So codeword numbers serve as join keys that survive bit errors.
 
-Of up to four differing bits, two segments take at most one each, or one segment
-takes none and both others exactly two.  Six families of keys cover these cases,
-each pair is reported by one family only, and the join compares whole
-fingerprints, so exactly the pairs within the distance are found.
+Up to four differing bits fall on the segments in one of three ways.  All segments
+differ, one of them in at most two bits and the others in one: three codewords are the
+key.  Or one segment is equal and another differs in at most one bit, or one is equal and
+both others differ in two: the equal segment and one codeword are the key.  So every key
+has at least 33 bits, and few fingerprints meet by chance even among billions.  Each pair
+belongs to one family of keys only, and the join compares whole fingerprints, so exactly
+the pairs within the distance are found.
 
 Documents with equal fingerprints are one node, so a group of copies of any size
 costs one row.  Distinct fingerprints that are all within four bits of each other
@@ -27,7 +30,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjordlens.llm.components import connected_components
@@ -36,6 +39,9 @@ from fjordlens.operators.materialize import materialize
 SEED = 42
 MAX_DISTANCE = 4
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
+OTHERS = ((1, 2), (0, 2), (0, 1))  # the segments beside each one
+PRINTS_PER_TASK = 10_000  # each has about 107 keys in the hash table of the join
+FAMILY = 40  # lowest bit of a key's family
 GENERATOR = 0b110001110101  # of the Golay code, as a polynomial
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _PIECE = 1 << 20
@@ -125,29 +131,42 @@ def near_codewords(segment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _keys(prints: np.ndarray, stored: bool) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of fingerprints and the row that each belongs to.
 
-    A key holds its family in the top bits.  In the first three families a stored
-    row has its nearest codewords alone and a probing row all near ones.
+    A key holds its family in the top bits.  Where a segment differs in at most one bit, one
+    side of the join has its nearest codeword alone and the other side all near ones.
     """
     unsigned = prints.view(np.uint64)
     segments = [((unsigned >> np.uint64(first)) & np.uint64((1 << width) - 1)).astype(np.int64)
                 for first, width in SEGMENTS]
     near = [near_codewords(segment) for segment in segments]
+    nearest = [(words[:, :1], used[:, :1]) for words, used in near]
     rows, keys = [], []
-    for family, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
-        (left, left_used), (right, right_used) = near[i], near[j]
-        if stored:
-            left, left_used, right, right_used = (x[:, :1] for x in (left, left_used, right, right_used))
-        row, a, b = np.nonzero(left_used[:, :, None] & right_used[:, None, :])
+    for worst, (i, j) in enumerate(OTHERS):
+        one, many = (i, j) if stored else (j, i)
+        (a, a_used), (b, b_used), (c, c_used) = near[worst], near[many], nearest[one]
+        row, x, y = np.nonzero(a_used[:, :, None] & b_used[:, None, :])
+        words = {worst: a[row, x], many: b[row, y], one: c[row, 0]}
         rows.append(row)
-        keys.append(family << 40 | left[row, a] << 12 | right[row, b])
-    for exact in range(3):
-        words, used = near[(exact + 1) % 3]
-        row, a = np.nonzero(used)
-        rows.append(row)
-        keys.append((3 + exact) << 40 | segments[exact][row] << 12 | words[row, a])
+        keys.append(worst << FAMILY | words[0] << 24 | words[1] << 12 | words[2])
+    for equal, others in enumerate(OTHERS):
+        for kind, (segment, lists) in enumerate([(others[0], nearest if stored else near),
+                                                 (others[1], nearest if stored else near), (others[0], near)]):
+            words, used = lists[segment]
+            row, x = np.nonzero(used)
+            rows.append(row)
+            keys.append((3 + 3 * equal + kind) << FAMILY | segments[equal][row] << 12 | words[row, x])
     return np.concatenate(keys), np.concatenate(rows)
 
 
+def _family(errors: list[Column]) -> Column:
+    """The family of keys by which a pair is found, from the differing bits of each segment."""
+    family = F.when(errors[1] == 2, 1).when(errors[2] == 2, 2).otherwise(0)
+    for equal in (2, 1, 0):
+        i, j = (errors[other] for other in OTHERS[equal])
+        found = F.when(i <= 1, 0).when(j <= 1, 1).otherwise(2) + 3 + 3 * equal
+        family = F.when(errors[equal] == 0, found).otherwise(family)
+    return family
+
+
 def _keyed(prints: DataFrame, stored: bool) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,15 +179,17 @@ def _keyed(prints: DataFrame, stored: bool) -> DataFrame:
 
 
 def near_links(prints: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints that differ in at most four bits."""
-    stored, probing = _keyed(prints, True).alias("s"), _keyed(prints, False).alias("p")
+    """Pairs ``a`` < ``b`` of distinct fingerprints that differ in at most four bits.
+
+    The number of tasks follows the number of fingerprints, so that the keys that a task holds in memory stay few.
+    """
+    tasks = max(1, -(-prints.count() // PRINTS_PER_TASK))
+    stored, probing = (_keyed(prints, side).repartition(tasks, "key").alias(name) for side, name in ((True, "s"), (False, "p")))
     a, b = F.col("s.fingerprint"), F.col("p.fingerprint")
     different = a.bitwiseXOR(b)
-    first, second, third = (F.bit_count(different.bitwiseAND(((1 << width) - 1 << start) - (1 << 64) * (start + width > 63)))
-                            for start, width in SEGMENTS)
-    family = (F.when((first <= 1) & (second <= 1), 0).when((first <= 1) & (third <= 1), 1)
-              .when((second <= 1) & (third <= 1), 2).when(first == 0, 3).when(second == 0, 4).otherwise(5))
-    within = (a < b) & (F.bit_count(different) <= MAX_DISTANCE) & (F.shiftright("s.key", 40) == family)
+    errors = [F.bit_count(different.bitwiseAND(((1 << width) - 1 << start) - (1 << 64) * (start + width > 63)))
+              for start, width in SEGMENTS]
+    within = (a < b) & (F.bit_count(different) <= MAX_DISTANCE) & (F.shiftright("s.key", FAMILY) == _family(errors))
     return (stored.hint("shuffle_hash").join(probing, (F.col("s.key") == F.col("p.key")) & within)
             .select(a.alias("a"), b.alias("b")))
 
