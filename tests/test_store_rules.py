@@ -98,6 +98,15 @@ def test_ingest_keeps_the_text_and_adds_nothing_twice(spark, tmp_path):
     assert store.ingest_landed_envelopes(spark, str(tmp_path)).count() == 1
 
 
+def test_landed_numbers_keep_all_their_digits(spark):
+    members = ['{"p": 0.12345678901234567890, "t": "0.12345678901234567890 \\" 5", "v": [1e400, -7, 12172362.0]}', "0.12345678901234567890",
+               "123456789012345678901234567890", '"123456789012345678901234567890"', "null", '{"p": 12172362.0}']
+    body = '{"timestamp": "2024-01-01T09:00:00", "endpoint_name": "a", "success": true, "data": %s}'
+    landed = spark.createDataFrame([(str(i), ts("2024-01-01 10:00"), body % member) for i, member in enumerate(members)], LANDED_SCHEMA)
+    found = [row.raw_data for row in ingest.parse_envelopes(landed).orderBy("file_path").collect()]
+    assert found == [members[0].replace(": ", ":").replace(", ", ","), *members[1:4], None, '{"p":12172362.0}']
+
+
 @pytest.mark.parametrize("last_run, scored", [("2024-05-01 12:00", 0), ("2024-01-01 12:00", 1), ("2024-09-01 12:00", 1)])
 def test_a_past_run_prevents_rescoring(spark, tmp_path, last_run, scored):
     """A run after the newest trade makes rescoring needless; one after the newest fetch hasn't happened yet."""
