@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -169,3 +170,14 @@ def test_stored_tables_give_the_same_rows(spark, sf_tiny, tmp_path):
     stored, built = (analytics.ranked_picks(spark, sf_tiny, curated_dir=folder) for folder in (f"{tmp_path}/curated", None))
     assert stored.columns == built.columns
     assert sorted(map(str, stored.collect())) == sorted(map(str, built.collect()))
+
+
+def test_reports_lend_their_tables_to_the_backtest(spark, tmp_path, monkeypatch):
+    for name in ("api_responses", "kpi_catalog"):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    built, lent = [], SimpleNamespace(c=SimpleNamespace(labelled=None), features=[])
+    monkeypatch.setattr(analytics, "_BACKTEST_RUNS", {})
+    monkeypatch.setattr(analytics, "Backtest", lambda *settings: built.append(settings))
+    monkeypatch.setattr(analytics.M, "walk_forward", lambda *settings: {"scores": "stored"})
+    assert analytics.backtest_outputs(spark, str(tmp_path), backtest=lent) == {"scores": "stored"}
+    assert analytics.backtest_outputs(spark, str(tmp_path)) == {"scores": "stored"} and not built
