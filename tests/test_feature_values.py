@@ -120,3 +120,10 @@ def test_countries_of_the_universe(spark):
     dimension = spark.createDataFrame([(1, known, True), (2, known, True), (3, known, False), (4, 99, True)],
                                       "instrument_id int, country_id int, in_universe boolean")
     assert values(inventory.country_counts(dimension), "country_id", "country", "instruments", order="country_id") == [(known, name, 2), (99, None, 1)]
+
+
+def test_more_prices_make_more_tasks_for_the_daily_indicators(spark, monkeypatch):
+    monkeypatch.setattr(features, "TASK_ROWS", 20)
+    prices = spark.range(400).selectExpr("int(id % 40) instrument_id", "date_add(date'2024-01-01', int(id / 40)) date", "cast(5 as decimal(15,4)) close")
+    found = features.technical_indicators(prices)
+    assert found.rdd.getNumPartitions() == 20 and found.count() == 400
