@@ -18,11 +18,18 @@ from fjordlens.operators.versions import VersionedTable
 from fjordlens.plans import backfill
 from fjordlens.plans.pipeline import Curated
 from fjordlens.session import new_run_dir
+from fjordlens.sources.payloads import is_instrument_feed
 from fjordlens.sources.tables import Store
 
 RELOADED = ("holdings", "fundamentals", "pre_report")
 
 
+def responses_about(raw: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """The responses that can say something about chosen instruments: prices and reports of others are left out."""
+    own = is_instrument_feed("stockprices") | is_instrument_feed("reports_year")
+    return raw.filter(~own | F.col("instrument_id").isin(*ids))
+
+
 def reload_instruments(spark: SparkSession, data_dir: str, ids: Sequence[int] = (97, 100001), since: str = "2024-07-01T00:00:00Z",
                        tables_dir: str | None = None) -> DataFrame:
     """Rebuild the stored holdings, fundamentals and pre-report rows of chosen instruments from all responses.
@@ -39,6 +46,7 @@ def reload_instruments(spark: SparkSession, data_dir: str, ids: Sequence[int] =
                 table.write(getattr(earlier, name))
     chosen = sorted(set(ids))
     if chosen:
+        current = Curated(Store(spark, data_dir, raw=responses_about(current.raw, chosen)))
         for name, table in stored.items():
             table.write(replace(table.read(), getattr(current, name), chosen))
     return stored["holdings"].read().withColumn("reloaded", F.coalesce(F.col("instrument_id").isin(chosen), F.lit(False)))
