@@ -40,3 +40,10 @@ def test_monthly_returns_collect_neither_side(tables):
     returns = targets.next_month_returns(*tables[:2])
     assert "Broadcast" not in _plan(returns)
     assert [row["_ret"] for row in returns.orderBy("month").collect()] == [200.0, 50.0, None]
+
+
+def test_reports_of_months_collect_neither_side(tables):
+    months, _, reports, published = tables
+    found = features.fundamentals_asof_monthly(months, reports, published, ["roe"], reports.select("instrument_id", "year", "period"))
+    assert "Broadcast" not in _plan(found)
+    assert [(row["report_year"], row["roe"]) for row in found.collect()] == [(2018, 2.0)] * 3
