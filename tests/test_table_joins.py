@@ -47,3 +47,12 @@ def test_reports_of_months_collect_neither_side(tables):
     found = features.fundamentals_asof_monthly(months, reports, published, ["roe"], reports.select("instrument_id", "year", "period"))
     assert "Broadcast" not in _plan(found)
     assert [(row["report_year"], row["roe"]) for row in found.collect()] == [(2018, 2.0)] * 3
+
+
+def test_backtest_builds_its_labels_only_when_asked(spark, tmp_path, monkeypatch):
+    built = []
+    monkeypatch.setattr("fjordlens.plans.pipeline.Curated.labels", property(lambda tables: built.append(1)))
+    backtest = Backtest(spark, str(tmp_path))
+    assert not built
+    backtest.labels
+    assert built
