@@ -56,3 +56,12 @@ def test_backtest_builds_its_labels_only_when_asked(spark, tmp_path, monkeypatch
     assert not built
     backtest.labels
     assert built
+
+
+def test_labels_collect_no_table_with_a_row_per_month(spark, tables):
+    curated = Curated(SimpleNamespace(), reuse=False)
+    months = tables[0].selectExpr("*", "1.0 as next_month_excess_return")
+    dimension = spark.createDataFrame([(1, "Made-up AB")], "instrument_id int, name string")
+    curated.__dict__ |= {"monthly_targets": months, "fundamentals": tables[2], "publication_dates": tables[3], "dimension": dimension}
+    assert not re.search(r"BroadcastHashJoin \[instrument_id#\d+, year", _plan(curated.labels))
+    assert curated.labels.count() == 3
