@@ -65,3 +65,12 @@ def test_labels_collect_no_table_with_a_row_per_month(spark, tables):
     curated.__dict__ |= {"monthly_targets": months, "fundamentals": tables[2], "publication_dates": tables[3], "dimension": dimension}
     assert not re.search(r"BroadcastHashJoin \[instrument_id#\d+, year", _plan(curated.labels))
     assert curated.labels.count() == 3
+
+
+def test_independent_tables_are_built_at_the_same_time(monkeypatch):
+    meeting = Barrier(3, timeout=20)  # breaks unless all three are under way together
+    for name in ("pre_report", "fundamentals", "holdings"):
+        monkeypatch.setattr(Curated, name, property(lambda tables: meeting.wait() * 0))
+    curated = Curated(SimpleNamespace(raw=None, kpi_catalog=[]))
+    curated._together("pre_report", "fundamentals", "holdings")
+    assert not meeting.broken
