@@ -79,3 +79,11 @@ def test_fold_fill_values_equal_brute_force(spark, buckets):
     assert got.keys() == want.keys() and len(got) == 21 * 3
     for key, values in want.items():
         assert all(close(x, y, 1e-9) for x, y in zip(got[key], values)), (key, got[key], values)
+
+
+def test_counts_before_each_fold(spark):
+    counts = spark.createDataFrame([("x", 0, 1, 5), ("x", 0, 3, 2), ("x", 1, 2, 7), ("y", 0, 4, 9)],
+                                   "feature string, _b int, seq int, _c long")
+    folds = spark.createDataFrame([(2024, 3, 3), (2024, 4, 4)], "test_year int, test_month int, _fold_seq int")
+    found = model.counts_before(counts, folds, ["feature", "_b"]).select("test_month", "feature", "_b", "_c").collect()
+    assert sorted(map(tuple, found)) == [(3, "x", 0, 5), (3, "x", 1, 7), (4, "x", 0, 7), (4, "x", 1, 7)]
